@@ -91,3 +91,113 @@ def fetch_with_retry(transport, url: str, headers: dict | None = None, max_retri
             sleep(wait)
             continue
         return FetchResult(r.status, r.body, attempt, "client_error")
+
+
+# -- executor-side jobs over request rows -------------------------------------------------
+
+CURSOR_SCHEMA = "seed_url string, page_index int, record_index int, record string"
+KEYED_SCHEMA = "key bigint, record_index int, record string, status int, outcome string"
+URL_TEXT_SCHEMA = "url string, status int, outcome string, body string"
+
+
+def _no_sleep(_seconds):
+    return None
+
+
+def follow_cursors(seeds, make_transport, next_key: str = "next", results_key: str = "results",
+                   max_retries: int = 3, concurrency: int = 8, sleep=_no_sleep):
+    """Walk cursor-paginated feeds from seed rows (column ``seed_url``), following each
+    response's ``next_key`` until none is left; unwrap ``results_key`` into records.
+
+    A chain is serial by nature, so one chain runs in one task; chains run in
+    parallel across ``concurrency`` partitions.  ``make_transport(row)`` gives the
+    transport for a seed row (network, or a replay of recorded answers).
+    """
+    import json
+
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                transport = make_transport(row)
+                url, page, seen = row["seed_url"], 0, set()
+                while url and url not in seen:
+                    seen.add(url)
+                    res = fetch_with_retry(transport, url, max_retries=max_retries, sleep=sleep)
+                    if res.outcome != "ok":
+                        break
+                    try:
+                        doc = json.loads(res.body)
+                    except ValueError:
+                        break
+                    for j, rec in enumerate(doc.get(results_key) or []):
+                        out.append((row["seed_url"], page, j, json.dumps(rec, ensure_ascii=False)))
+                    url = doc.get(next_key)
+                    page += 1
+            yield pd.DataFrame(out, columns=["seed_url", "page_index", "record_index", "record"])
+
+    return seeds.repartition(concurrency).mapInPandas(run, CURSOR_SCHEMA)
+
+
+def fetch_by_key(keys, url_template: str, make_transport, concurrency: int = 5, max_retries: int = 3,
+                 sleep=_no_sleep):
+    """One GET per key row (column ``key``) of ``url_template.format(key=...)``, at most
+    ``concurrency`` in flight.  A JSON-array answer yields one row per element; a key
+    whose request fails yields a single row with NULL record and its outcome."""
+    import json
+
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                transport = make_transport(row)
+                res = fetch_with_retry(transport, url_template.format(key=row["key"]), max_retries=max_retries,
+                                       sleep=sleep)
+                recs = None
+                if res.outcome == "ok":
+                    try:
+                        recs = json.loads(res.body)
+                    except ValueError:
+                        recs = None
+                if isinstance(recs, list):
+                    for j, rec in enumerate(recs):
+                        out.append((row["key"], j, json.dumps(rec, ensure_ascii=False), res.status, res.outcome))
+                else:
+                    out.append((row["key"], None, None, res.status, res.outcome if res.outcome != "ok" else "bad_body"))
+            yield pd.DataFrame(out, columns=["key", "record_index", "record", "status", "outcome"])
+
+    return keys.repartition(concurrency).mapInPandas(run, KEYED_SCHEMA)
+
+
+def fetch_texts(urls, make_transport, concurrency: int = 8, max_retries: int = 3, sleep=_no_sleep):
+    """GET each row's ``url`` and return its status, outcome and body text."""
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                res = fetch_with_retry(make_transport(row), row["url"], max_retries=max_retries, sleep=sleep)
+                out.append((row["url"], res.status, res.outcome, res.body if res.outcome == "ok" else None))
+            yield pd.DataFrame(out, columns=["url", "status", "outcome", "body"])
+
+    return urls.repartition(concurrency).mapInPandas(run, URL_TEXT_SCHEMA)
+
+
+class RowReplay:
+    """Transport factory for rows carrying their recorded answers in columns
+    ``urls``, ``statuses`` and ``bodies`` (arrays of equal length)."""
+
+    def __call__(self, row) -> ReplayTransport:
+        answers: dict[str, list[Response]] = {}
+        def items(name):
+            v = row.get(name)
+            return [] if v is None else list(v)
+
+        for u, s, b in zip(items("urls"), items("statuses"), items("bodies")):
+            answers.setdefault(u, []).append(Response(int(s), b))
+        return ReplayTransport(answers)
