@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from shoreline.functions.exact import ratio_half_up
 from shoreline.functions.retail import distinct_customers, distinct_lines, from_x100, full_name, net_x100, status_is
+from shoreline.session import scratch_path
 from shoreline.sources.tables import read_table
 
 
+def ensure_layer(spark: SparkSession, layer: str) -> None:
+    """Create the layer's schema when the catalog lacks it, at a fresh folder under the shared
+    root (an existing schema, as in a shared metastore, is used as it is)."""
+    if not spark.catalog.databaseExists(layer):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{scratch_path(spark, layer + '.db')}'")
+
+
 def _save(df: DataFrame, spark: SparkSession, layer: str, name: str) -> DataFrame:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    ensure_layer(spark, layer)
     df.write.mode("overwrite").format("parquet").saveAsTable(f"{layer}.{name}")
     return spark.table(f"{layer}.{name}")
 
