@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field: either a quoted run (escapes allowed) or an unquoted run, each
-# preceded by the start of the line or a comma.  Unrolled loops with possessive
+# preceded by a comma (the line gets a leading comma, so every match consumes
+# its separator and empty fields are never skipped).  Unrolled loops with possessive
 # quantifiers keep the regex engine from recursing once per character.
-FIELD_PATTERN = r'(?:^|,)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,"\\]*+(?:\\.[^,"\\]*+)*+)'
+FIELD_PATTERN = r',("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,"\\]*+(?:\\.[^,"\\]*+)*+)'
 
 
 def clean_line(line: Column) -> Column:
@@ -28,7 +29,7 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of raw field texts of a CSV line (quotes and escapes still in place)."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:
