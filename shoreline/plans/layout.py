@@ -76,7 +76,9 @@ def bucketed_order_join(spark: SparkSession, data_dir: str, buckets: int = 8) ->
     (read_table(spark, data_dir, "order_lines").write.bucketBy(buckets, "order_id").sortBy("order_id")
      .option("path", f"{root}/lines").mode("errorifexists").saveAsTable(l_name))
     o, li = spark.table(o_name), spark.table(l_name)
-    return li.join(o, "order_id").select("order_item_id", "order_id", "customer_id", "order_date",
+    # The merge hint keeps the bucket-aligned sort-merge join even where a broadcast
+    # would be chosen for a small side (a broadcast is an exchange of its own).
+    return li.join(o.hint("merge"), "order_id").select("order_item_id", "order_id", "customer_id", "order_date",
                                          "product_id", "quantity")
 
 
