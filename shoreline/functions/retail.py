@@ -62,6 +62,11 @@ def distinct_lines(lines: DataFrame, cluster_on_order: bool = True) -> DataFrame
     return lines.dropDuplicates(["order_item_id"])
 
 
-def distinct_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer_id; repeated customer rows are identical copies."""
-    return customers.dropDuplicates(["customer_id"])
+def distinct_customers(customers: DataFrame, *cols: str) -> DataFrame:
+    """One row per customer_id; repeated customer rows are identical copies.
+
+    The needed ``cols`` (customer_id among them) are selected first, so the scan
+    reads only those, then a plain DISTINCT -- a hash aggregation -- gives the same
+    rows as de-duplicating on the key.
+    """
+    return (customers.select(*cols) if cols else customers).distinct()

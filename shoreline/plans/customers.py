@@ -11,7 +11,8 @@ from shoreline.sources.tables import read_table
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
-    c = distinct_customers(customers)
+    c = distinct_customers(customers, "customer_id", "first_name", "last_name", "email", "city", "country",
+                           "loyalty_tier")
     return c.select("customer_id", *[clean_name(F.col(x)).alias(x) for x in ("first_name", "last_name")],
                     clean_email(F.col("email")).alias("email"),
                     *[clean_name(F.col(x)).alias(x) for x in ("city", "country")],

@@ -253,7 +253,7 @@ def guarded_customer_insert(spark: SparkSession, data_dir: str, table_dir: str |
     Returns one row per (batch row, broken rule); no rows means the batch was inserted.
     """
     batch = quarantine_customers(_lines(spark, data_dir)).filter(F.col("corrupt_record").isNull())
-    existing = distinct_customers(read_table(spark, data_dir, "shop_customers"))
+    existing = distinct_customers(read_table(spark, data_dir, "shop_customers"), "customer_id", "email")
     norm = F.lower(F.trim(F.col("email")))
     ids = batch.groupBy("customer_id").agg(F.count(F.lit(1)).alias("id_n"))
     emails = batch.filter(F.col("email").isNotNull()).groupBy(norm.alias("e")).agg(F.count(F.lit(1)).alias("e_n"))

@@ -29,8 +29,8 @@ def _save(df: DataFrame, spark: SparkSession, layer: str, name: str) -> DataFram
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = distinct_customers(read_table(spark, data_dir, "shop_customers")).filter(F.col("is_active"))
-    return c.select("customer_id", "first_name", "last_name", "email", "phone", "country", "created_at")
+    c = read_table(spark, data_dir, "shop_customers").filter(F.col("is_active"))
+    return distinct_customers(c, "customer_id", "first_name", "last_name", "email", "phone", "country", "created_at")
 
 
 def active_customer_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def order_nets(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return agg.withColumn("net", from_x100(F.col("net_x100")))
 
 
-def _customers(spark, data_dir) -> DataFrame:
-    return distinct_customers(_t(spark, data_dir, "shop_customers"))
+def _customers(spark, data_dir, *cols: str) -> DataFrame:
+    return distinct_customers(_t(spark, data_dir, "shop_customers"), *cols)
 
 
 # -- customer reports ------------------------------------------------------------
@@ -58,7 +58,7 @@ def report_top_customers(spark: SparkSession, data_dir: str, n: int = 5) -> Data
     nets = order_nets(orders, _t(spark, data_dir, "order_lines"))
     per_customer = nets.groupBy("customer_id").agg(
         F.sum("net_x100").alias("net_x100"), F.count(F.lit(1)).alias("total_orders"))
-    cust = _customers(spark, data_dir).select(
+    cust = _customers(spark, data_dir, "customer_id", "first_name", "last_name", "loyalty_tier").select(
         "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         "loyalty_tier")
     ranked = (per_customer.join(cust, "customer_id")
@@ -72,14 +72,16 @@ def report_top_customers(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 def customers_with_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with at least one delivered order (EXISTS as a semi join)."""
     delivered = _t(spark, data_dir, "shop_orders").filter(status_is(F.col("status"), "delivered"))
-    return (_customers(spark, data_dir).join(delivered, "customer_id", "left_semi")
+    return (_customers(spark, data_dir, "customer_id", "first_name", "last_name", "loyalty_tier")
+            .join(delivered, "customer_id", "left_semi")
             .select("customer_id", "first_name", "last_name", "loyalty_tier"))
 
 
 def customers_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with no order at all: NOT EXISTS as an anti join (NULL-safe, unlike NOT IN)."""
     orders = _t(spark, data_dir, "shop_orders").select("customer_id")
-    return (_customers(spark, data_dir).join(orders, "customer_id", "left_anti")
+    return (_customers(spark, data_dir, "customer_id", "first_name", "last_name", "email", "created_at")
+            .join(orders, "customer_id", "left_anti")
             .select("customer_id", "first_name", "last_name", "email", "created_at"))
 
 
@@ -101,15 +103,13 @@ def customer_order_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the same customer's previous order, distributed even for the guest account."""
-    o = _t(spark, data_dir, "shop_orders").select("order_id", "customer_id", "order_date")
-    seq = ordered_sequence(o, ["order_date", "order_id"], ("customer_id",),
-                           lag_col="order_id", lags=1, prefix="g")
-    prev = o.select(F.col("order_id").alias("g_lag1"), F.col("order_date").alias("prev_date"))
-    out = seq.join(prev, "g_lag1", "left")
-    return out.select(
+    o = (_t(spark, data_dir, "shop_orders").select("order_id", "customer_id", "order_date")
+         .withColumn("me", F.struct("order_id", "order_date")))
+    seq = ordered_sequence(o, ["order_date", "order_id"], ("customer_id",), lag_col="me", lags=1, prefix="g")
+    return seq.select(
         "order_id", "customer_id", "order_date", F.col("g_pos").cast("int").alias("order_seq"),
-        F.col("g_lag1").alias("prev_order_id"),
-        F.datediff(F.to_date("order_date"), F.to_date("prev_date")).alias("gap_days"))
+        F.col("g_lag1.order_id").alias("prev_order_id"),
+        F.datediff(F.to_date("order_date"), F.to_date("g_lag1.order_date")).alias("gap_days"))
 
 
 def report_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def report_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _t(spark, data_dir, "shop_orders").filter(not_cancelled(F.col("status")))
     nets = order_nets(orders, _t(spark, data_dir, "order_lines"))
     spend = nets.groupBy("customer_id").agg(F.sum("net_x100").alias("x"))
-    cust = _customers(spark, data_dir).select(
+    cust = _customers(spark, data_dir, "customer_id", "first_name", "last_name", "loyalty_tier").select(
         "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         "loyalty_tier")
     spend = (spend.join(cust, "customer_id").filter(F.col("x").isNotNull())
@@ -157,7 +157,7 @@ def report_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = distinct_lines(_t(spark, data_dir, "order_lines"))
     orders = _t(spark, data_dir, "shop_orders").select("order_id", "customer_id", "employee_id",
                                                        "order_date", "status")
-    cust = _customers(spark, data_dir).select(
+    cust = _customers(spark, data_dir, "customer_id", "first_name", "last_name").select(
         "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"))
     staff = _t(spark, data_dir, "staff").select(
         F.col("employee_id"), full_name(F.col("first_name"), F.col("last_name")).alias("employee_name"))
@@ -174,7 +174,7 @@ def report_order_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = distinct_lines(_t(spark, data_dir, "order_lines"))
     orders = _t(spark, data_dir, "shop_orders").select("order_id", "customer_id", "order_date",
                                                        "status", "discount")
-    cust = _customers(spark, data_dir).select(
+    cust = _customers(spark, data_dir, "customer_id", "first_name", "last_name").select(
         "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"))
     products = _t(spark, data_dir, "products").select("product_id", "product_name")
     j = lines.join(orders, "order_id").join(products, "product_id")
@@ -193,7 +193,7 @@ def report_order_aging(spark: SparkSession, data_dir: str,
     at = F.lit(as_of).cast("timestamp_ntz")
     orders = _t(spark, data_dir, "shop_orders").filter(
         F.col("order_date") >= F.timestamp_add("DAY", F.lit(-90), at))
-    cust = _customers(spark, data_dir).select(
+    cust = _customers(spark, data_dir, "customer_id", "first_name", "last_name").select(
         "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"))
     days = F.datediff(F.to_date(at), F.to_date("order_date"))
     j = orders.join(cust, "customer_id").withColumn("days_since_order", days)
@@ -212,7 +212,7 @@ def report_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = _t(spark, data_dir, "shop_orders").filter(not_cancelled(F.col("status")))
     nets = order_nets(orders, _t(spark, data_dir, "order_lines"))
-    cust = _customers(spark, data_dir).select(
+    cust = _customers(spark, data_dir, "customer_id", "first_name", "last_name").select(
         "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"))
     base = nets.join(cust, "customer_id").select("order_id", "order_date", "customer_name", "net")
     seq = ordered_sequence(base, ["order_date", "order_id"], sum_col="net", lag_col="net",
@@ -231,9 +231,8 @@ def orders_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose exact net exceeds the exact mean net (compared as net x count > sum)."""
     nets = order_nets(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "order_lines"))
     priced = nets.filter(F.col("net").isNotNull())
-    stats = priced.agg(F.sum("net").alias("s"), F.count(F.lit(1)).alias("c"))
-    total = stats.select("s").scalar()
-    count = stats.select("c").scalar()
+    stats = priced.agg(F.struct(F.sum("net").alias("s"), F.count(F.lit(1)).alias("c"))).scalar()
+    total, count = stats["s"], stats["c"]
     return priced.filter(F.col("net") * count > total).select(
         "order_id", money(F.col("net")).alias("net_revenue"),
         ratio_half_up(total, count, 6).alias("avg_net"))

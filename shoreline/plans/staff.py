@@ -126,7 +126,7 @@ def salary_raise_update(spark: SparkSession, data_dir: str, department: str = "E
 
 def split_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer full name cut at its first space (after trimming)."""
-    c = distinct_customers(read_table(spark, data_dir, "shop_customers"))
+    c = distinct_customers(read_table(spark, data_dir, "shop_customers"), "customer_id", "first_name", "last_name")
     fn = full_name(F.col("first_name"), F.col("last_name"))
     first, last = udfs.split_first_space(fn)
     return c.select("customer_id", fn.alias("full_name"), first.alias("name_first"), last.alias("name_last"))
