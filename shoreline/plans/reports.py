@@ -23,6 +23,7 @@ from shoreline.functions.exact import money, ratio_half_up
 from shoreline.functions.retail import (distinct_customers, distinct_lines, from_x100, full_name,
                                         gross_line, net_x100, not_cancelled, status_is, status_key)
 from shoreline.operators.windows import ordered_sequence
+from shoreline.session import shared_root
 from shoreline.sources.tables import read_table
 
 
@@ -122,7 +123,9 @@ def report_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "loyalty_tier")
     spend = (spend.join(cust, "customer_id").filter(F.col("x").isNotNull())
              .withColumn("total_spend", money(from_x100(F.col("x")))).drop("x"))
-    seq = ordered_sequence(spend, ["total_spend", "customer_id"], prefix="s")
+    shared_root(spark)
+    spend = spend.checkpoint(eager=True)
+    seq = ordered_sequence(spend, ["total_spend", "customer_id"], prefix="s", input_stored=True)
     ties = seq.groupBy("total_spend").agg(F.min("s_pos").alias("first_pos"),
                                           F.max("s_pos").alias("last_pos"))
     n = spend.count()
