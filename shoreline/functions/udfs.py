@@ -117,3 +117,85 @@ def band_series(salary: pd.Series) -> pd.Series:
 def salary_band_pandas():
     """Arrow-batched UDF form of ``salary_band``; built on call, as it needs a session."""
     return F.pandas_udf(band_series, "string")
+
+
+# -- Python forms of the rules -------------------------------------------------------------
+# The jobs use the built-in expressions above.  These forms are for callers whose rule
+# needs Python; each is checked equal to its built-in twin.
+
+def band_value(salary):
+    """Row-at-a-time rule: salary band of one value (Decimal, float or None)."""
+    if salary is None:
+        return BAND_UNKNOWN
+    for bound, name in BAND_BOUNDS:
+        if salary >= bound:
+            return name
+    return BAND_OTHER
+
+
+def salary_band_udf():
+    """Row-at-a-time Python UDF form of ``salary_band`` (the slow path; prefer the expression)."""
+    return F.udf(band_value, "string")
+
+
+def register_python_udfs(spark: SparkSession) -> None:
+    """Register the Python forms for SQL: ``salary_band_py(salary)``, ``parse_name_py(name)``."""
+    spark.udf.register("salary_band_py", band_value, "string")
+    spark.udf.register("parse_name_py", parse_name, "struct<first:string,last:string>")
+
+
+def parse_name(name):
+    """Split a name at its first space into (first, last); last is None without a space."""
+    if name is None:
+        return None
+    t = name.strip(" ")
+    first, sep, last = t.partition(" ")
+    return (first, last if sep else None)
+
+
+def parse_name_udf():
+    return F.udf(parse_name, "struct<first:string,last:string>")
+
+
+def history_values(salary, years: int = 3):
+    """[salary x 0.95^i] rounded half up to cents; [] for None."""
+    from decimal import ROUND_HALF_UP, Decimal
+    if salary is None:
+        return []
+    s = Decimal(str(salary))
+    return [(s * Decimal("0.95") ** i).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for i in range(years)]
+
+
+def salary_history_udf():
+    return F.udf(history_values, "array<decimal(12,2)>")
+
+
+def _profile_series(first: pd.Series, last: pd.Series, dept: pd.Series, salary: pd.Series) -> pd.Series:
+    out = []
+    for f, la, d, s in zip(first, last, dept, salary):
+        if s is None or d is None or f is None or la is None or (isinstance(s, float) and pd.isna(s)):
+            out.append(None)
+        else:
+            out.append(f"{f} {la} [{d}] ${int(s)}")
+    return pd.Series(out, dtype="object")
+
+
+def profile_pandas_udf():
+    """Arrow-batched UDF over three columns and the salary: 'First Last [Department] $71000'."""
+    return F.pandas_udf(_profile_series, "string")
+
+
+def zscore_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """``applyInPandas`` body: salary z-score within one group (sample deviation, 4 places)."""
+    s = pd.to_numeric(pdf["salary"], errors="coerce").astype("float64")
+    n, sd = s.count(), s.std(ddof=1)
+    z = ((s - s.mean()) / sd).round(4) if n >= 2 and sd and sd == sd else pd.Series([None] * len(pdf))
+    out = pdf[["employee_id", "department_id", "salary"]].copy()
+    out["salary_zscore"] = [None if (v is None or v != v) else float(v) for v in z]
+    return out
+
+
+def lookup_udf(spark: SparkSession, mapping: dict, default: str = "Unknown"):
+    """UDF reading a broadcast dictionary (one copy per executor, not per task)."""
+    b = spark.sparkContext.broadcast(dict(mapping))
+    return F.udf(lambda k: b.value.get(k, default), "string")

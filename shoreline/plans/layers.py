@@ -69,3 +69,11 @@ def gold_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                    ratio_half_up(F.coalesce(F.col("t"), F.lit(0)), F.col("total_orders"), 2, 2, 20).alias("avg_order_value"),
                    "last_order_date")
     return _save(out, spark, "gold", "customer_revenue")
+
+
+def lakehouse_table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the silver and gold tables, then describe each: format, location, files, bytes, rows."""
+    from shoreline.operators.tables import table_detail
+
+    gold_customer_revenue(spark, data_dir)
+    return table_detail(spark, ["silver.active_customers", "silver.customer_orders", "gold.customer_revenue"])
