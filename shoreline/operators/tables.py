@@ -56,17 +56,17 @@ def table_detail(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def add_column(spark: SparkSession, name: str, column: str, expr, after: str | None = None,
-               location: str | None = None) -> DataFrame:
-    """ADD COLUMN ... AFTER: rewrite the table with the new column in place, at a new location."""
+               new_name: str | None = None, location: str | None = None) -> DataFrame:
+    """ADD COLUMN ... AFTER: write the table's next version with the new column in place.
+
+    The next version is a new table (``new_name``, default ``<name>_next``); the
+    current table and its files stay untouched until their owner retires them.
+    """
     df = spark.table(name)
     cols = list(df.columns)
     pos = cols.index(after) + 1 if after else len(cols)
     new = df.withColumn(column, expr).select(*cols[:pos], column, *cols[pos:])
-    tmp = f"{name}_next"
-    create_table_as(spark, tmp, new, location)
-    spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {tmp} RENAME TO {name}")
-    return spark.table(name)
+    return create_table_as(spark, new_name or f"{name}_next", new, location)
 
 
 def rows_where(spark: SparkSession, table: str, column: str, value) -> DataFrame:

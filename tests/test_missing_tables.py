@@ -56,5 +56,5 @@ def test_table_lifecycle(spark, tmp_dir):
     spark.sql("DROP TABLE lifecycle.t_external")
     assert spark.read.parquet(ext).count() == 10
     out = T.add_column(spark, "lifecycle.t_managed", "h", F.col("g") * 2, after="id")
-    assert out.columns == ["id", "h", "g"]
-    assert T.rows_where(spark, "lifecycle.t_managed", "g", 1).count() == 3
+    assert out.columns == ["id", "h", "g"] and spark.table("lifecycle.t_managed").columns == ["id", "g"]
+    assert T.rows_where(spark, "lifecycle.t_managed_next", "g", 1).count() == 3
