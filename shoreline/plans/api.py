@@ -139,7 +139,7 @@ def api_incremental_watermark(spark: SparkSession, data_dir: str,
             continue
         batch.write.mode("append").parquet(f"{root}/posts")
         hi = batch.agg(F.max("updated_at")).first()[0]
-        spark.createDataFrame([(hi,)], "mark timestamp_ntz").write.mode("overwrite").parquet(f"{root}/mark")
+        spark.createDataFrame([(hi,)], "mark timestamp_ntz").write.mode("append").parquet(f"{root}/mark")
     try:
         return spark.read.parquet(f"{root}/posts")
     except Exception:
@@ -148,10 +148,11 @@ def api_incremental_watermark(spark: SparkSession, data_dir: str,
 
 def _read_mark(spark, path):
     try:
-        row = spark.read.parquet(path).first()
+        hi = spark.read.parquet(path).agg(F.max("mark")).first()[0]
     except Exception:
         return None
-    return str(row["mark"]) if row else None
+    # Marks are appended, never rewritten; the newest is the largest.
+    return str(hi) if hi is not None else None
 
 
 # -- paged reading -------------------------------------------------------------------------

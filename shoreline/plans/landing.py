@@ -69,7 +69,7 @@ def load_folder_to_tables(spark: SparkSession, data_dir: str, target_root: str |
     root = target_root or scratch_path(spark, "landing_tables")
     rows = loaded_csv_lines(_lines(spark, data_dir))
     staged = f"{root}/_staged"
-    rows.write.mode("overwrite").partitionBy("table_name").parquet(staged)
+    rows.write.mode("errorifexists").partitionBy("table_name").parquet(staged)
     loaded = spark.read.parquet(staged)
     names = [r["table_name"] for r in loaded.select("table_name").distinct().collect()]
 
@@ -110,7 +110,7 @@ def copy_csv_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = rows.select("file_path", "line_no", *CUSTOMER_COLUMNS, "loyalty_tier")
     root = out_dir or scratch_path(spark, "customers_json")
     (out.withColumn("target", F.regexp_replace("file_path", r"\.csv$", ".json"))
-     .write.mode("overwrite").partitionBy("target").option("ignoreNullFields", True).json(root))
+     .write.mode("errorifexists").partitionBy("target").option("ignoreNullFields", True).json(root))
     return out
 
 
