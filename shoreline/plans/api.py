@@ -152,7 +152,7 @@ def _read_mark(spark, path):
     except Exception:
         return None
     # Marks are appended, never rewritten; the newest is the largest.
-    return str(hi) if hi is not None else None
+    return hi.isoformat(sep=" ") if hi is not None else None
 
 
 # -- paged reading -------------------------------------------------------------------------
