@@ -8,4 +8,15 @@ Subpackages:
   streaming  -- the continuous sales ingest
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks (pandas UDFs, mapInPandas bodies, transports) are
+# shipped with the task by value, so executors need not have this package installed.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, ValueError):
+    pass

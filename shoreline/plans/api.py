@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.operators.mutate import upsert_all
-from shoreline.session import scratch_path
+from shoreline.session import path_exists, scratch_path
 from shoreline.sources import api as A
 from shoreline.sources import http as H
 from shoreline.sources.tables import read_table
@@ -140,17 +140,15 @@ def api_incremental_watermark(spark: SparkSession, data_dir: str,
         batch.write.mode("append").parquet(f"{root}/posts")
         hi = batch.agg(F.max("updated_at")).first()[0]
         spark.createDataFrame([(hi,)], "mark timestamp_ntz").write.mode("append").parquet(f"{root}/mark")
-    try:
+    if path_exists(spark, f"{root}/posts"):
         return spark.read.parquet(f"{root}/posts")
-    except Exception:
-        return spark.createDataFrame([], "run_no int, id bigint, title string, updated_at timestamp_ntz")
+    return spark.createDataFrame([], "run_no int, id bigint, title string, updated_at timestamp_ntz")
 
 
 def _read_mark(spark, path):
-    try:
-        hi = spark.read.parquet(path).agg(F.max("mark")).first()[0]
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    hi = spark.read.parquet(path).agg(F.max("mark")).first()[0]
     # Marks are appended, never rewritten; the newest is the largest.
     return hi.isoformat(sep=" ") if hi is not None else None
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions.retail import distinct_customers
-from shoreline.session import scratch_path
+from shoreline.session import path_exists, scratch_path
 from shoreline.sources import landing as L
 from shoreline.sources.tables import read_table
 
@@ -209,10 +209,8 @@ def append_rows(spark: SparkSession, target: str, rows: DataFrame, merge_schema:
     New columns fail the append unless ``merge_schema``; with it they are added and
     older rows read NULL (read back with ``mergeSchema``).
     """
-    try:
-        current = spark.read.option("mergeSchema", True).parquet(target).columns
-    except Exception:
-        current = None
+    current = (spark.read.option("mergeSchema", True).parquet(target).columns
+               if path_exists(spark, target) else None)
     if current is not None:
         extra = [c for c in rows.columns if c not in current]
         if extra and not merge_schema:
