@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.operators.layout import folder_bytes
 from shoreline.session import scratch_path
 from shoreline.sources import formats as fm
 from shoreline.sources.tables import read_table
