@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shoreline.functions.exact import money, ratio_half_up
 from shoreline.functions.retail import (distinct_customers, distinct_lines, from_x100, full_name,
                                         gross_line, net_x100, not_cancelled, status_is, status_key)
-from shoreline.operators.windows import ordered_sequence
+from shoreline.operators.windows import ordered_sequence, rank_within
 from shoreline.session import shared_root
 from shoreline.sources.tables import read_table
 
@@ -425,16 +425,15 @@ def report_top_product_per_category(spark: SparkSession, data_dir: str) -> DataF
 def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n highest-revenue products per category, every product tied with the n-th kept.
 
-    The window runs over the product catalog (one row per product), partitioned by
-    category.
+    Ranks come from ``rank_within`` over one row per product, so a large category
+    is spread over many tasks.
     """
     products = _t(spark, data_dir, "products").select("product_id", "product_name", "category")
     per_product = _product_sales(spark, data_dir).join(products, "product_id")
-    w = Window.partitionBy("category").orderBy(F.col("gross").desc_nulls_last())
-    ranked = per_product.withColumn("revenue_rank", F.rank().over(w))
-    return ranked.filter(F.col("revenue_rank") <= n).select(
+    ranked = rank_within(per_product, ("category",), "gross", "product_id", prefix="p")
+    return ranked.filter(F.col("p_rank") <= n).select(
         "category", "product_id", "product_name",
-        F.col("gross").cast("decimal(18,2)").alias("revenue"), F.col("revenue_rank").cast("int"))
+        F.col("gross").cast("decimal(18,2)").alias("revenue"), F.col("p_rank").cast("int").alias("revenue_rank"))
 
 
 def products_in_many_orders(spark: SparkSession, data_dir: str, more_than: int = 3) -> DataFrame:

@@ -8,12 +8,13 @@ level checkpointed to the shared checkpoint folder so lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions import udfs
 from shoreline.functions.exact import money, ratio_half_up
 from shoreline.functions.retail import distinct_customers, full_name
+from shoreline.operators.windows import rank_within
 from shoreline.session import shared_root
 from shoreline.sources.tables import read_table
 
@@ -185,20 +186,19 @@ def report_staff_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active staff ranked by salary within their department, with department mean and max.
 
-    Ranks need an ordering inside each department; that window runs over the
-    staff dimension, one partition per department.
+    Ranks come from ``rank_within``, so a department holding most of the staff is
+    still spread over many tasks; department statistics are one aggregation.
     """
     j = _active_known(spark, data_dir)
     stats = F.broadcast(j.groupBy("department_id").agg(
         F.sum("salary").alias("t"), F.count("salary").alias("n"), F.max("salary").alias("dept_max")))
-    w = Window.partitionBy("department_id").orderBy(F.col("salary").desc_nulls_last())
-    w_rn = Window.partitionBy("department_id").orderBy(F.col("salary").desc_nulls_last(), F.col("employee_id"))
-    out = j.join(stats, "department_id").withColumn(
+    ranked = rank_within(j, ("department_id",), "salary", "employee_id", prefix="s")
+    out = ranked.join(stats, "department_id").withColumn(
         "dept_avg", ratio_half_up(F.col("t"), F.col("n"), 2, 2, 14))
     return out.select(
         "department_name", "employee_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
-        "salary", F.rank().over(w).alias("salary_rank"), F.dense_rank().over(w).alias("dense_rank"),
-        F.row_number().over(w_rn).alias("row_num"), "dept_avg", "dept_max",
+        "salary", F.col("s_rank").cast("int").alias("salary_rank"), F.col("s_dense_rank").cast("int").alias("dense_rank"),
+        F.col("s_row_number").cast("int").alias("row_num"), "dept_avg", "dept_max",
         (F.col("salary") - F.col("dept_avg")).cast("decimal(14,2)").alias("vs_avg"))
 
 
