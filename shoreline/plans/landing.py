@@ -239,6 +239,9 @@ def append_with_schema_evolution(spark: SparkSession, data_dir: str, table_dir:
         part = q.filter(F.col("file_path").isin(paths))
         cols = base + (["loyalty_tier"] if has_tier else [])
         append_rows(spark, target, part.select(*cols), merge_schema=True)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], "file_path string, line_no int, customer_id bigint, customer_name string, "
+                                         "email string, created_at date, loyalty_tier string")
     out = spark.read.option("mergeSchema", True).parquet(target)
     if "loyalty_tier" not in out.columns:
         out = out.withColumn("loyalty_tier", F.lit(None).cast("string"))
