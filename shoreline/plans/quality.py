@@ -126,3 +126,29 @@ def dq_key_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         q.orphans(s, "manager_id", s, "employee_id", "fk_staff_manager"),
         q.orphans(s, "department_id", d, "department_id", "fk_staff_department"),
     ])
+
+
+# Landed sources and the column that stamps each row's arrival.
+FRESHNESS_COLUMNS = (("sales_feed", "loaded_at"), ("customer_stage", "loaded_at"), ("api_pages_raw", "fetched_at"),
+                     ("landing_lines", "modified_at"), ("product_history", "commit_timestamp"))
+
+
+def dq_freshness(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00",
+                 stale_hours: int = 48) -> DataFrame:
+    """Per landed source: newest arrival, hours between it and ``as_of``, rows that arrived in
+    the 24 hours before ``as_of``, and whether the source is stale (no arrival for
+    ``stale_hours``)."""
+    at = F.lit(as_of).cast("timestamp_ntz")
+    parts = []
+    for table, col in FRESHNESS_COLUMNS:
+        t = read_table(spark, data_dir, table)
+        c = F.col(col)
+        agg = t.agg(F.max(c).alias("newest"),
+                    F.count_if((c > F.timestamp_add("HOUR", F.lit(-24), at)) & (c <= at)).alias("rows_last_day"))
+        # Microseconds between two time-zone-free timestamps (no session time zone involved).
+        secs = F.timestamp_diff("MICROSECOND", F.col("newest"), at)
+        parts.append(agg.select(
+            F.lit(table).alias("source"), F.lit(col).alias("column_name"), "newest",
+            F.round(secs / F.lit(3_600_000_000), 2).cast("double").alias("hours_since"), "rows_last_day",
+            (secs > F.lit(stale_hours * 3_600_000_000)).alias("is_stale")))
+    return q.stack(parts)

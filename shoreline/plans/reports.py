@@ -491,3 +491,21 @@ def contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     out = staff.unionByName(cust, allowMissingColumns=True)
     return out.select("source", "contact_id", "first_name", "last_name", "email", "phone", "city",
                       "department_id")
+
+
+def order_fulfilment_time(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Days from order to shipment per order month, over shipped and delivered orders.
+
+    Orders whose ship date is missing or before the order date are left out.  The
+    mean is exact; the median and 90th percentile are approximate (a bounded sketch per
+    month, so no month's orders are held in one task).
+    """
+    o = _t(spark, data_dir, "shop_orders")
+    shipped = o.filter(status_key(F.col("status")).isin("shipped", "delivered")
+                       & F.col("ship_date").isNotNull() & (F.col("ship_date") >= F.col("order_date")))
+    days = F.datediff(F.to_date("ship_date"), F.to_date("order_date"))
+    g = shipped.groupBy(F.date_format("order_date", "yyyy-MM").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(days).alias("t"),
+        F.percentile_approx(days, [0.5, 0.9], accuracy).alias("q"))
+    return g.select("order_month", "orders", ratio_half_up(F.col("t"), F.col("orders"), 0, 2, 10).alias("avg_days"),
+                    F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"))

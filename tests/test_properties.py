@@ -39,3 +39,26 @@ def test_approximate_quartiles_are_within_one_percent_rank(spark, data_root):
     for q, v in ((0.25, s["p25"]), (0.5, s["p50"]), (0.75, s["p75"])):
         ranks = [i for i, x in enumerate(nets) if math.isclose(x, v)]
         assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
+
+
+def test_fulfilment_quantiles_are_actual_days_within_rank(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    out = {r["order_month"]: r for r in reports.order_fulfilment_time(spark, path).collect()}
+    o = spark.read.parquet(f"{path}/shop_orders.parquet")
+    st = F.lower(F.trim("status"))
+    days = (o.filter(st.isin("shipped", "delivered") & F.col("ship_date").isNotNull()
+                     & (F.col("ship_date") >= F.col("order_date")))
+            .select(F.date_format("order_date", "yyyy-MM").alias("m"),
+                    F.datediff(F.to_date("ship_date"), F.to_date("order_date")).alias("d")).collect())
+    by = {}
+    for r in days:
+        by.setdefault(r["m"], []).append(r["d"])
+    assert set(by) == set(out)
+    for m, vals in by.items():
+        vals.sort()
+        n = len(vals)
+        row = out[m]
+        assert row["orders"] == n and abs(float(row["avg_days"]) - sum(vals) / n) < 0.006
+        for q, v in ((0.5, row["p50_days"]), (0.9, row["p90_days"])):
+            ranks = [i for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(i + 1 - q * n) for i in ranks) <= max(1, 0.01 * n)
