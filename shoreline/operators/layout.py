@@ -27,9 +27,15 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def compact(spark: SparkSession, src: str, dst: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
-    """Rewrite the Parquet folder ``src`` as files near ``target_bytes`` in ``dst``; returns the file count."""
+    """Rewrite the Parquet folder ``src`` as files near ``target_bytes`` in ``dst``; returns the file count.
+
+    Fewer files than read partitions: ``coalesce`` merges neighbouring partitions with
+    no shuffle.  More (a few huge files): ``repartition`` spreads the rows.
+    """
     n = max(1, math.ceil(folder_bytes(spark, src) / target_bytes))
-    spark.read.parquet(src).repartition(n).write.mode("errorifexists").parquet(dst)
+    df = spark.read.parquet(src)
+    out = df.coalesce(n) if n <= df.rdd.getNumPartitions() else df.repartition(n)
+    out.write.mode("errorifexists").parquet(dst)
     return n
 
 

@@ -151,13 +151,18 @@ def quarantine_customers(lines: DataFrame) -> DataFrame:
         F.when(~good, F.col("text")).alias("corrupt_record"))
 
 
-def customer_files_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Parse customer files permissively; malformed lines are also written aside."""
-    q = quarantine_customers(_lines(spark, data_dir))
-    target = quarantine_dir or scratch_path(spark, "customer_quarantine")
-    q.filter(F.col("corrupt_record").isNotNull()).select("file_path", "line_no", "corrupt_record") \
-        .write.mode("append").parquet(target)
-    return q.select("file_path", "line_no", "customer_id", "customer_name", "email", "created_at", "corrupt_record")
+def customer_files_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse customer files permissively, in one pass: good and malformed lines are written
+    together, partitioned by outcome, so the quarantine is its own folder
+    (``outcome=quarantined``); the written rows are read back."""
+    cols = ["file_path", "line_no", "customer_id", "customer_name", "email", "created_at", "corrupt_record"]
+    q = quarantine_customers(_lines(spark, data_dir)).select(*cols)
+    target = out_dir or scratch_path(spark, "customer_parse")
+    outcome = F.when(F.col("corrupt_record").isNull(), F.lit("good")).otherwise(F.lit("quarantined"))
+    q.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    schema = ("file_path string, line_no int, customer_id bigint, customer_name string, email string, "
+              "created_at date, corrupt_record string, outcome string")
+    return spark.read.schema(schema).parquet(target).select(*cols)
 
 
 def bulk_load(lines: DataFrame, max_errors: int, reject_dir: str, table_dir: str) -> DataFrame:
