@@ -41,3 +41,18 @@ def test_bucketed_join_has_no_exchange(spark, small):
     lines = spark.read.parquet(f"{small}/order_lines.parquet")
     orders = spark.read.parquet(f"{small}/shop_orders.parquet")
     assert df.count() == lines.join(orders, "order_id").count()
+
+
+def test_zorder_narrows_file_ranges_on_both_columns(spark, data_root, tmp_dir):
+    path = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{path}/order_lines.parquet")
+    lines.repartition(16).write.parquet(f"{tmp_dir}/random")
+    lay.zorder(lines, ["order_id", "product_id"], 16).write.parquet(f"{tmp_dir}/z")
+
+    def spans(folder):
+        st = lay.file_stats(spark.read.parquet(folder), ["order_id", "product_id"])
+        return st.agg(F.avg(F.col("max_order_id") - F.col("min_order_id")).alias("o"),
+                      F.avg(F.col("max_product_id") - F.col("min_product_id")).alias("p")).first()
+
+    rnd, z = spans(f"{tmp_dir}/random"), spans(f"{tmp_dir}/z")
+    assert z["o"] < 0.75 * rnd["o"] and z["p"] < 0.75 * rnd["p"]
