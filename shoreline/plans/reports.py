@@ -454,11 +454,12 @@ def report_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("units_needed").desc(), F.col("product_id")))
 
 
-def report_revenue_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_revenue_grouping_sets(spark: SparkSession, data_dir: str, use_cube: bool = False) -> DataFrame:
     """Net revenue by category and status with per-category, per-status and grand totals.
 
     Lines are reduced to (category, status) first; the grouping sets then expand
-    that small table instead of every line.
+    that small table instead of every line.  With two columns, CUBE gives exactly
+    these four sets; ``use_cube`` builds the same result with ``cube()``.
     """
     lines = distinct_lines(_t(spark, data_dir, "order_lines"))
     orders = _t(spark, data_dir, "shop_orders").select("order_id", "status", "discount")
@@ -470,8 +471,10 @@ def report_revenue_grouping_sets(spark: SparkSession, data_dir: str) -> DataFram
             .agg(F.sum(net_x100(F.col("quantity"), F.col("unit_price"), F.col("discount"))).alias("x"))
             .join(products, "product_id")
             .groupBy("category", "order_status").agg(F.sum("x").alias("x")))
-    g = base.groupingSets([["category", "order_status"], ["category"], ["order_status"], []],
-                          "category", "order_status").agg(
+    grouped = (base.cube("category", "order_status") if use_cube else
+               base.groupingSets([["category", "order_status"], ["category"], ["order_status"], []],
+                                 "category", "order_status"))
+    g = grouped.agg(
         F.sum("x").alias("x"), F.grouping("category").alias("gc"), F.grouping("order_status").alias("gs"))
     return g.select(
         F.when(F.col("gc") == 1, F.lit("ALL CATEGORIES")).otherwise(F.col("category")).alias("category"),

@@ -62,3 +62,10 @@ def test_fulfilment_quantiles_are_actual_days_within_rank(spark, data_root):
         for q, v in ((0.5, row["p50_days"]), (0.9, row["p90_days"])):
             ranks = [i for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(i + 1 - q * n) for i in ranks) <= max(1, 0.01 * n)
+
+
+def test_cube_equals_the_four_grouping_sets(spark, data_root):
+    path = f"{data_root}/odd"
+    a = reports.report_revenue_grouping_sets(spark, path)
+    b = reports.report_revenue_grouping_sets(spark, path, use_cube=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
