@@ -37,9 +37,14 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                        ratio_half_up(F.col("null_count") * 100, F.col("_n"), 0, 2, 5).alias("null_pct"))
 
 
-def type_report(spark: SparkSession, df: DataFrame, table_name: str) -> DataFrame:
-    """Stored type of each column in column order, as Spark names it."""
-    rows = [(table_name, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+def type_rows(df: DataFrame, table_name: str) -> list[tuple]:
+    """(table, column, position, type) of each column, from the table's schema (metadata only)."""
+    return [(table_name, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+
+
+def type_report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
+    """Stored type of each column of each table in column order, as Spark names it."""
+    rows = [r for name, df in frames.items() for r in type_rows(df, name)]
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
 
 

@@ -26,7 +26,7 @@ def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored type of each column of each table, in column order."""
-    return q.stack([q.type_report(spark, read_table(spark, data_dir, t), t) for t in SHOP_TABLES])
+    return q.type_report(spark, {t: read_table(spark, data_dir, t) for t in SHOP_TABLES})
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
