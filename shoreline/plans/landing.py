@@ -101,16 +101,28 @@ def _customer_text(rows: DataFrame) -> DataFrame:
                        *[_by_name(c).alias(c) for c in CUSTOMER_COLUMNS + ["loyalty_tier"]])
 
 
-def copy_csv_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def copy_csv_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     max_parallel: int = 10) -> DataFrame:
     """Copy landed customers.csv files to JSON Lines, values kept as text (NULLs omitted).
 
-    One output folder per source file, at its relative path with a .json suffix.
+    Each source file gets its own output at the same relative path with a .json
+    suffix (a folder holding one JSON Lines part file); the copies run as concurrent
+    Spark jobs, at most ``max_parallel`` at a time, from one stored parse.
     """
     rows = _customer_text(_customer_lines(_lines(spark, data_dir)).filter(F.col("n_fields") == F.size("header")))
-    out = rows.select("file_path", "line_no", *CUSTOMER_COLUMNS, "loyalty_tier")
     root = out_dir or scratch_path(spark, "customers_json")
-    (out.withColumn("target", F.regexp_replace("file_path", r"\.csv$", ".json"))
-     .write.mode("errorifexists").partitionBy("target").option("ignoreNullFields", True).json(root))
+    parsed = rows.select("file_path", "line_no", *CUSTOMER_COLUMNS, "loyalty_tier")
+    parsed.write.mode("errorifexists").parquet(f"{root}/_parsed")
+    out = spark.read.parquet(f"{root}/_parsed")
+    paths = [r["file_path"] for r in out.select("file_path").distinct().collect()]
+
+    def copy(path: str) -> None:
+        target = f"{root}/" + path.lstrip("/")[: -len(".csv")] + ".json"
+        (out.filter(F.col("file_path") == path).drop("file_path").orderBy("line_no").coalesce(1)
+         .write.mode("errorifexists").option("ignoreNullFields", True).json(target))
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        list(pool.map(copy, paths))
     return out
 
 
