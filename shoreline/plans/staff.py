@@ -78,8 +78,9 @@ def _dept_stats(staff: DataFrame) -> DataFrame:
 def salary_zscore_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary z-score within the department (sample deviation), 4 places."""
     s = _staff(spark, data_dir)
-    # One row per department id: bounded by the department lookup.
-    stats = F.broadcast(_dept_stats(s))
+    # One row per department id found in staff; Spark's size-checked broadcast (or AQE)
+    # decides how to join it, since dirty ids are not bounded by the lookup.
+    stats = _dept_stats(s)
     z = (F.col("salary").cast("double") - F.col("dept_mean_d")) / F.col("dept_sd")
     ok = (F.col("dept_n") >= 2) & (F.col("dept_sd") != 0) & F.col("salary").isNotNull()
     return s.join(stats, "department_id", "left").select(
@@ -89,7 +90,7 @@ def salary_zscore_by_department(spark: SparkSession, data_dir: str) -> DataFrame
 def above_department_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: exact mean salary and how many staff are above it or not."""
     s = _staff(spark, data_dir)
-    stats = F.broadcast(_dept_stats(s).select("department_id", "dept_sum", "dept_n"))
+    stats = _dept_stats(s).select("department_id", "dept_sum", "dept_n")
     j = s.join(stats, "department_id")
     scaled = F.col("salary") * F.col("dept_n")
     agg = j.groupBy("department_id", "dept_sum", "dept_n").agg(
@@ -190,6 +191,7 @@ def report_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     still spread over many tasks; department statistics are one aggregation.
     """
     j = _active_known(spark, data_dir)
+    # Active staff inner-joined to the fixed department lookup: one row per known department.
     stats = F.broadcast(j.groupBy("department_id").agg(
         F.sum("salary").alias("t"), F.count("salary").alias("n"), F.max("salary").alias("dept_max")))
     ranked = rank_within(j, ("department_id",), "salary", "employee_id", prefix="s")

@@ -27,7 +27,8 @@ def daily_snapshots(stage: DataFrame) -> DataFrame:
 
 
 def _load_days(snap: DataFrame) -> DataFrame:
-    """Load dates numbered 0.. in order (one row per staged day; small)."""
+    """Load dates numbered 0.. in order: one row per staged day, bounded by the calendar,
+    so it is broadcast where it is joined."""
     days = snap.select("load_date").distinct()
     return days.withColumn("day_no", (F.row_number().over(Window.orderBy("load_date")) - 1).cast("long"))
 
