@@ -231,14 +231,21 @@ def report_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose exact net exceeds the exact mean net (compared as net x count > sum)."""
+    """Orders whose exact net exceeds the exact mean net (compared as net x count > sum).
+
+    The per-order nets are stored once (checkpoint), so the order lines are shuffled
+    once; the sum and count are two exact decimals passed back as literals.
+    """
     nets = order_nets(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "order_lines"))
-    priced = nets.filter(F.col("net").isNotNull())
-    stats = priced.agg(F.struct(F.sum("net").alias("s"), F.count(F.lit(1)).alias("c"))).scalar()
-    total, count = stats["s"], stats["c"]
-    return priced.filter(F.col("net") * count > total).select(
-        "order_id", money(F.col("net")).alias("net_revenue"),
-        ratio_half_up(total, count, 6).alias("avg_net"))
+    shared_root(spark)
+    priced = nets.filter(F.col("net").isNotNull()).select("order_id", "net").checkpoint(eager=True)
+    total, count = priced.agg(F.sum("net"), F.count(F.lit(1))).first()
+    if not count:
+        return priced.select("order_id", money(F.col("net")).alias("net_revenue"),
+                             F.lit(None).cast("decimal(18,2)").alias("avg_net")).filter(F.lit(False))
+    t, n = F.lit(total), F.lit(count)
+    return priced.filter(F.col("net") * n > t).select(
+        "order_id", money(F.col("net")).alias("net_revenue"), ratio_half_up(t, n, 6).alias("avg_net"))
 
 
 def orders_page(spark: SparkSession, data_dir: str, page: int = 3, page_size: int = 50) -> DataFrame:
