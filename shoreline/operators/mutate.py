@@ -28,8 +28,7 @@ def delete(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def assert_unique_source(source: DataFrame, on: list[str]) -> None:
-    dup = source.groupBy(*on).count().filter(F.col("count") > 1).limit(1).count()
-    if dup:
+    if not source.groupBy(*on).count().filter(F.col("count") > 1).isEmpty():
         raise MergeConflict(f"several source rows match one target row on {on}")
 
 
