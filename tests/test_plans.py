@@ -30,3 +30,18 @@ def test_year_partition_read_prunes_folders(spark, data_root, tmp_dir):
     all_rows = spark.read.parquet(f"{tmp_dir}/parquet")
     assert one_year.count() == all_rows.filter(F.year("sales_date") == 2024).count()
     assert one_year.filter(F.year("sales_date") != 2024).count() == 0
+
+
+def test_lines_shuffle_once_for_dedupe_join_and_order_totals(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = reports.report_order_revenue(spark, small)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [ln for ln in plan.split("\n") if "Exchange hashpartitioning" in ln]
+    on_lines = [ln for ln in exchanges if "REPARTITION_BY_COL" in ln]
+    assert len(on_lines) == 1, plan
+    assert not any("order_item_id" in ln for ln in exchanges), plan
+    assert len(exchanges) == 2, plan
