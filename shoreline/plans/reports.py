@@ -387,21 +387,24 @@ def _product_sales(spark, data_dir) -> DataFrame:
 def report_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: distinct orders, units, gross revenue and mean line price.
 
-    Lines are first reduced per product (partial aggregation absorbs the hot
-    product); distinct orders per category come from distinct (product, order) pairs.
+    One scan of the lines: they are reduced per (product, order) -- keyed by the order
+    too, so the hot product spreads -- then per (category, order), and counted per
+    category, which gives the distinct orders without a separate distinct pass.
     """
     products = _t(spark, data_dir, "products").select("product_id", "category")
-    per_product = _product_sales(spark, data_dir).join(products, "product_id")
-    sums = per_product.groupBy("category").agg(
-        F.sum("units").alias("units_sold"), F.sum("gross").alias("gross"),
+    lines = distinct_lines(_t(spark, data_dir, "order_lines"), cluster_on_order=False)
+    per_pair = lines.groupBy("product_id", "order_id").agg(
+        F.sum("quantity").alias("units"), F.sum(gross_line(F.col("quantity"), F.col("unit_price"))).alias("gross"),
+        F.sum("unit_price").alias("price_sum"), F.count("unit_price").alias("price_n"))
+    per_order = per_pair.join(products, "product_id").groupBy("category", "order_id").agg(
+        F.sum("units").alias("units"), F.sum("gross").alias("gross"),
+        F.sum("price_sum").alias("price_sum"), F.sum("price_n").alias("price_n"))
+    cat = per_order.groupBy("category").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("units").alias("units_sold"), F.sum("gross").alias("gross"),
         F.sum("price_sum").alias("price_sum"), F.sum("price_n").alias("price_n"))
-    pairs = (_t(spark, data_dir, "order_lines").select("product_id", "order_id").distinct()
-             .join(products, "product_id").groupBy("category")
-             .agg(F.count_distinct("order_id").alias("order_count")))
-    return (sums.join(pairs, sums["category"].eqNullSafe(pairs["category"]))
-            .select(sums["category"], "order_count", F.col("units_sold").cast("long").alias("units_sold"),
-                    money(F.col("gross")).alias("gross_revenue"),
-                    ratio_half_up(F.col("price_sum"), F.col("price_n"), 2, 2, 14).alias("avg_unit_price")))
+    return cat.select("category", "order_count", F.col("units_sold").cast("long").alias("units_sold"),
+                      money(F.col("gross")).alias("gross_revenue"),
+                      ratio_half_up(F.col("price_sum"), F.col("price_n"), 2, 2, 14).alias("avg_unit_price"))
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
