@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 from shoreline.session import scratch_path
 
 
+#: Makes Spark delete a query's shuffle files when the query ends, not when the driver collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     Cuts lineage with a copy that outlives any executor, and gives later joins plain
-    scans below their exchanges, so adaptive execution can split a hot key.
+    scans below their exchanges, so adaptive execution can split a hot key.  The shuffle
+    files behind it are deleted at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_path(spark, name), spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def connected(edges: DataFrame) -> DataFrame:
