@@ -113,7 +113,14 @@ def _over_sets(docs: DataFrame, text: str, schema: str, row: Callable, keep: tup
     return docs.select(*keep, text).mapInPandas(run, schema)
 
 
-def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
+def often_held(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that are frequent among some sets, and how many of them hold each."""
+    value, times = np.unique(np.concatenate(sets), return_counts=True)
+    often = times >= max(2, len(sets) // FREQUENT_ONE_IN)
+    return value[often].view(np.int64), times[often].astype(np.int64)
+
+
+def frequent_shingles(described: DataFrame) -> np.ndarray:
     """Shingles held by one in ``FREQUENT_ONE_IN`` documents or more, ascending.
 
     Each batch reports the shingles that are frequent in it, so any that is frequent
@@ -121,15 +128,10 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     mean set size entries, however many documents there are.  It steers only how the
     domain is split: a shingle counted too low costs time, not links.
     """
-    def count(sets, batch, seen):
-        value, times = np.unique(np.concatenate(sets), return_counts=True)
-        often = times >= max(2, len(sets) // FREQUENT_ONE_IN)
-        return pd.DataFrame({"shingle": value[often].view(np.int64), "times": times[often].astype(np.int64)})
-
-    least = max(FREQUENT_LEAST, docs.count() // FREQUENT_ONE_IN)
-    found = (_over_sets(docs, text, "shingle long, times long", count)
-             .groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
-    return np.sort(found.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    least = max(FREQUENT_LEAST, described.count() // FREQUENT_ONE_IN)
+    found = (described.where("often is not null").select(F.explode(F.arrays_zip("often", "times")).alias("o"))
+             .groupBy("o.often").agg(F.sum("o.times").alias("times")).where(F.col("times") >= least))
+    return np.sort(found.select("often").toPandas()["often"].to_numpy(np.int64).view(np.uint64))
 
 
 def _members(keys: DataFrame) -> np.ndarray:
@@ -199,19 +201,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     and are their own component.  Rows that repeat an id are kept and judged by their own
     text.  A NULL id stays NULL and never names a component, unless no other id is there.
 
-    Equal sets are joined first and take part once.  Every set is compared with the first
-    set of each signature it shares; sets that this leaves in different components but
+    Equal sets take part once.  Every set that shares signatures is compared with the first
+    of all sets it shares one with; sets that this leaves in different components but
     that share a signature are then compared with each other.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def describe(sets, batch, seen):
-        return pd.DataFrame({"doc_id": batch["doc_id"], "key": [set_key(s) for s in sets],
-                             "n": [len(s) for s in sets], "sketch": [sketch(s) for s in sets]})
+        often, times = often_held(sets)
+        once = [None] * (len(sets) - 1)
+        return pd.DataFrame({"doc_id": batch["doc_id"].tolist(), "key": [set_key(s) for s in sets], "n": [len(s) for s in sets],
+                             "sketch": [sketch(s) for s in sets], "often": [often, *once], "times": [times, *once]})
 
-    known = stored(_over_sets(docs.withColumn("doc_id", F.col("doc_id").cast("string")), "text",
-                              "doc_id string, key long, n long, sketch binary", describe, ("doc_id",)), "described")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, "text"))
+    columns = "doc_id string, key long, n long, sketch binary, often array<long>, times array<long>"
+    known = stored(_over_sets(docs.withColumn("doc_id", F.col("doc_id").cast("string")), "text", columns, describe,
+                              ("doc_id",)), "described")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(known))
 
     def sign(sets, batch, seen):
         found, keys, sizes = [np.zeros(0, np.int64)], [], []
@@ -231,14 +236,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     .select("*", same[0].alias("head"), same[1].alias("last")).where("head <> last").drop("last"), "shared")
     sketches = stored(known.groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sketches")
 
-    first = stored(shared.where("key <> head").select(F.col("head").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
+    first = stored(shared.where("key <> head").groupBy(F.col("key").alias("b")).agg(F.min("head").alias("a")), "pairs")
     links = _verified(docs, "text", first, sketches)
     part = stored(connected(links), "parts")
     apart = stored(shared.join(part, shared["key"] == part["node"], "left")
-                   .select("signature", "key", "n", "head", F.coalesce("component", "key").alias("part")), "apart")
+                   .select("signature", "key", "n", F.coalesce("component", "key").alias("part")), "apart")
     other = apart.select("signature", *[F.col(c).alias(f"{c}2") for c in ("key", "n", "part")])
     rest = (apart.join(other, "signature")
-            .where("key < key2 and part <> part2 and key <> head and key2 <> head")
+            .where("key < key2 and part <> part2")
             .where("4 * least(n, n2) >= 3 * greatest(n, n2)")
             .select(F.col("key").alias("a"), F.col("key2").alias("b")).distinct())
     links = links.union(_verified(docs, "text", stored(rest, "pairs"), sketches))
