@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from shoreline.llm.common import connected, stored
 from shoreline.llm.shingles import mix, shingle_sets
 
-#: A shingle is frequent if one in so many documents holds it, and at least so many do.
-FREQUENT_ONE_IN, FREQUENT_LEAST = 2000, 10
-SKETCH_BITS = 1024
+#: A shingle is frequent if one in so many documents is seen to hold it, and at least so many are.
+FREQUENT_ONE_IN, FREQUENT_LEAST = 20_000, 6
+SKETCH_BITS = 4096
 FILTER_BITS = 1 << 25
 PARTS = 3
 
@@ -102,13 +102,14 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
-def _over_sets(docs: DataFrame, text: str, schema: str, row: Callable, keep: tuple[str, ...] = ()) -> DataFrame:
+def _over_sets(docs: DataFrame, text: str, schema: str, row: Callable, keep: tuple[str, ...] = (),
+               size: int = 512) -> DataFrame:
     """Apply ``row(sets, batch, seen)`` to batches; ``seen`` holds the set keys of this task so far."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            for lo in range(0, len(batch), 512):
-                part = batch.iloc[lo:lo + 512]
+            for lo in range(0, len(batch), size):
+                part = batch.iloc[lo:lo + size]
                 yield row(shingle_sets(part[text].tolist()), part, seen)
     return docs.select(*keep, text).mapInPandas(run, schema)
 
@@ -215,7 +216,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     columns = "doc_id string, key long, n long, sketch binary, often array<long>, times array<long>"
     known = stored(_over_sets(docs.withColumn("doc_id", F.col("doc_id").cast("string")), "text", columns, describe,
-                              ("doc_id",)), "described")
+                              ("doc_id",), 2048), "described")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(known))
 
     def sign(sets, batch, seen):
