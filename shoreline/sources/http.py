@@ -10,10 +10,12 @@ repeats its requests.  Request headers (credentials) never reach output rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
@@ -37,8 +39,23 @@ class UrllibTransport:
             with urllib.request.urlopen(req, timeout=self.timeout) as r:
                 return Response(r.status, r.read().decode("utf-8", "replace"))
         except urllib.error.HTTPError as e:
-            ra = e.headers.get("Retry-After") if e.headers else None
-            return Response(e.code, e.read().decode("utf-8", "replace"), float(ra) if ra else None)
+            return Response(e.code, e.read().decode("utf-8", "replace"),
+                            retry_after(e.headers.get("Retry-After") if e.headers else None))
+
+
+def retry_after(header: str | None) -> float | None:
+    """Seconds that a Retry-After header asks to wait: a number, or the time left until a date."""
+    if not header:
+        return None
+    try:
+        return max(0.0, float(header))
+    except ValueError:
+        pass
+    try:
+        when = parsedate_to_datetime(header)
+    except ValueError:
+        return None
+    return max(0.0, (when - dt.datetime.now(when.tzinfo)).total_seconds())
 
 
 class ReplayTransport:
@@ -100,12 +117,12 @@ KEYED_SCHEMA = "key bigint, record_index int, record string, status int, outcome
 URL_TEXT_SCHEMA = "url string, status int, outcome string, body string"
 
 
-def _no_sleep(_seconds):
-    return None
+def no_wait(_seconds):
+    """Passed as ``sleep`` when answers are replayed."""
 
 
 def follow_cursors(seeds, make_transport, next_key: str = "next", results_key: str = "results",
-                   max_retries: int = 3, concurrency: int = 8, sleep=_no_sleep):
+                   max_retries: int = 3, concurrency: int = 8, sleep=time.sleep):
     """Walk cursor-paginated feeds from seed rows (column ``seed_url``), following each
     response's ``next_key`` until none is left; unwrap ``results_key`` into records.
 
@@ -142,7 +159,7 @@ def follow_cursors(seeds, make_transport, next_key: str = "next", results_key: s
 
 
 def fetch_by_key(keys, url_template: str, make_transport, concurrency: int = 5, max_retries: int = 3,
-                 sleep=_no_sleep):
+                 sleep=time.sleep):
     """One GET per key row (column ``key``) of ``url_template.format(key=...)``, at most
     ``concurrency`` in flight.  A JSON-array answer yields one row per element; a key
     whose request fails yields a single row with NULL record and its outcome."""
@@ -173,7 +190,7 @@ def fetch_by_key(keys, url_template: str, make_transport, concurrency: int = 5,
     return keys.repartition(concurrency).mapInPandas(run, KEYED_SCHEMA)
 
 
-def fetch_texts(urls, make_transport, concurrency: int = 8, max_retries: int = 3, sleep=_no_sleep):
+def fetch_texts(urls, make_transport, concurrency: int = 8, max_retries: int = 3, sleep=time.sleep):
     """GET each row's ``url`` and return its status, outcome and body text."""
     import pandas as pd
 
