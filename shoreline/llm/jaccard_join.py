@@ -2,18 +2,16 @@
 
 Two documents link when their sets of distinct five-word shingles have a Jaccard
 similarity of 0.75 or more.  Sets of similar size fall into a common size class.  There
-the shingle domain is split into cells, and each set gives signatures of what it holds in
-chosen subsets of the cells.  The number of differing shingles of a linked pair is
-bounded, so the pair must agree on some subset and share a signature: no link is lost.
+the shingle domain is split into parts, and a signature is what a set holds in a subset of
+them.  There are more parts than a linked pair has differing shingles, so subsets of one
+part suffice: the pair agrees on one and shares its signature.  No link is lost.
 
-Shingles that very many documents hold (shared passages, licence lines) have cells of
-their own, which a set uses only when its other cells do not suffice.  So documents that
-merely quote the same passage do not meet.
+Shingles that very many documents hold (shared passages, licence lines) come last in the
+choice of signatures, so documents that merely quote the same passage rarely meet.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +26,8 @@ from shoreline.llm.shingles import mix, shingle_sets
 FREQUENT_ONE_IN, FREQUENT_LEAST = 20_000, 6
 SKETCH_BITS = 4096
 FILTER_BITS = 1 << 25
-PARTS = 3
+#: Cells of a size class for each shingle of its largest sets: above 2/7, the most that linked sets differ in.
+CELLS_PER_SHINGLE = 0.36
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -45,59 +44,37 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def _contents(cell: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-empty cells in ascending order, and the sum of the values in each."""
-    order = np.argsort(cell, kind="stable")
-    cell, value = cell[order], value[order]
-    first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-    return cell[first], np.add.reduceat(value, first)
-
-
 def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Signatures of one set, such that any two sets with Jaccard >= 0.75 share one.
 
-    A linked partner of a set of n has at most 4n/3 shingles, and the two differ in at
-    most n/3.  With more than n/3 non-empty cells of rare shingles, one of them agrees,
-    and the first that agrees is among the first n/3 + 1.  A set with fewer adds cells of
-    frequent shingles, each cut in three parts of which every two make a signature, so
-    one difference in a cell does no harm.  If the cells still cannot carry all
-    differences, it also adds n/4 + 1 single shingles in a fixed order; a partner in the
-    same position does likewise, and the two prefixes meet.
+    Two linked sets of a size class below ``top`` differ in at most 2 * top / 7 shingles,
+    and in at most a third of either set.  The domain is split into more cells than that, so
+    some cell holds the same in both.  All sets take the contents of their cells in one
+    order, those with a rare shingle first.  The first contents that two linked sets share
+    come after at most as many others as the sets differ in; later ones are not needed.
+
+    A set whose shingles fill too few cells may agree with its partner on none.  It adds
+    n/4 + 1 single shingles in a fixed order.  If the partner fills too few cells as well,
+    these prefixes meet; if not, the two agree on a cell after all.
     """
     n = len(shingles)
     if not n:
         return np.zeros(0, np.int64)
-    budget = n // 3
     at = np.searchsorted(frequent, shingles)
     common = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(n, bool)
-    rare, often = shingles[~common], shingles[common]
-    out, place, value = [], mix(shingles ^ np.uint64(0x2545F491)), mix(shingles)
+    place, value, out = mix(shingles ^ np.uint64(0x2545F491)), mix(shingles), []
     for level in {n.bit_length(), (4 * n // 3).bit_length()}:
-        cells = np.uint64((1 << (level - 1)) + 2)
-        salt = np.uint64(level) << np.uint64(56)
-        carried = 0
-        if len(rare):
-            cell, held = _contents(place[~common] % cells, value[~common])
-            out.append(mix(held ^ mix(cell | salt))[:budget + 1])
-            carried = len(cell)
-        if carried > budget:
-            continue
-        usable = 0
-        if len(often):
-            spot = place[common] % (cells // np.uint64(2) + np.uint64(1))
-            part = (place[common] >> np.uint64(40)) % np.uint64(PARTS)
-            names, index = np.unique(spot, return_inverse=True)
-            held = np.zeros((len(names), PARTS), np.uint64)
-            np.add.at(held, (index, part.astype(np.int64)), value[common])
-            usable = int(((held != 0).sum(1) >= 2).sum())
-            for pair in itertools.combinations(range(PARTS), PARTS - 1):
-                two = held[:, pair]
-                kept = (two != 0).any(1)
-                tag = np.uint64(sum(1 << p for p in pair)) << np.uint64(48)
-                joined = mix(two[kept, 0]) + np.uint64(3) * mix(two[kept, 1] + np.uint64(1))
-                out.append(mix(joined ^ mix(names[kept] | salt | tag)))
-        if usable <= (budget - carried) // 2:
-            prefix = np.concatenate((rare, often))[:n // 4 + 1]
+        top = 1 << level
+        differing = min(n // 3, 2 * top // 7)
+        cell = place % np.uint64(int(CELLS_PER_SHINGLE * top) + 2)
+        order = np.argsort(cell, kind="stable")
+        cell = cell[order]
+        first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
+        held = mix(np.add.reduceat(value[order], first) ^ mix(cell[first] | np.uint64(level) << np.uint64(56)))
+        only_common = np.logical_and.reduceat(common[order], first)
+        out.append(held[np.lexsort((held, only_common))[:differing + 1]])
+        if len(first) <= differing:
+            prefix = np.concatenate((shingles[~common], shingles[common]))[:n // 4 + 1]
             out.append(mix(prefix ^ np.uint64(0xA5A5A5A5)))
     return np.unique(np.concatenate(out)).view(np.int64)
 
