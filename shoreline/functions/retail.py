@@ -67,9 +67,8 @@ def distinct_customers(customers: DataFrame, *cols: str) -> DataFrame:
 
     The needed ``cols`` (customer_id among them) are selected first, so the scan
     reads only those, then a plain DISTINCT -- a hash aggregation -- gives the same
-    rows as de-duplicating on the key.  Hash-partitioning on customer_id first lets
-    the DISTINCT and a following join on customer_id share that one exchange
-    (customer_id is unique up to copies, so the partitions are even).
+    rows as de-duplicating on the key.  A following join on customer_id shuffles them
+    again.  That second exchange of a small table stands directly below the join, which
+    adaptive execution needs to split a hot customer's orders over several tasks.
     """
-    c = customers.select(*cols) if cols else customers
-    return c.repartition("customer_id").distinct()
+    return (customers.select(*cols) if cols else customers).distinct()

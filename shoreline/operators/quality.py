@@ -107,10 +107,12 @@ def rule_violations(df: DataFrame, key: str, rules: dict[str, Column], table_nam
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, rule: str) -> DataFrame:
-    """Non-NULL foreign key values with no parent row (anti join), with their row counts."""
-    keys = parent.select(F.col(pk).alias(fk)).distinct()
-    missing = child.filter(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-    return missing.groupBy(fk).agg(F.count(F.lit(1)).alias("occurrences")).select(
+    """Non-NULL foreign key values with no parent row, with their row counts.
+
+    Child rows are counted per value before the anti join, so a hot value joins as one row.
+    """
+    counted = child.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti").select(
         F.lit(rule).alias("rule"), F.col(fk).cast("string").alias("value"), "occurrences")
 
 

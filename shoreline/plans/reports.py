@@ -74,13 +74,13 @@ def customers_with_delivered_orders(spark: SparkSession, data_dir: str) -> DataF
     """Customers with at least one delivered order (EXISTS as a semi join)."""
     delivered = _t(spark, data_dir, "shop_orders").filter(status_is(F.col("status"), "delivered"))
     return (_customers(spark, data_dir, "customer_id", "first_name", "last_name", "loyalty_tier")
-            .join(delivered, "customer_id", "left_semi")
+            .join(delivered.select("customer_id").distinct(), "customer_id", "left_semi")
             .select("customer_id", "first_name", "last_name", "loyalty_tier"))
 
 
 def customers_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with no order at all: NOT EXISTS as an anti join (NULL-safe, unlike NOT IN)."""
-    orders = _t(spark, data_dir, "shop_orders").select("customer_id")
+    orders = _t(spark, data_dir, "shop_orders").select("customer_id").distinct()
     return (_customers(spark, data_dir, "customer_id", "first_name", "last_name", "email", "created_at")
             .join(orders, "customer_id", "left_anti")
             .select("customer_id", "first_name", "last_name", "email", "created_at"))
