@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html ins li main menu nav ol p pre section summary table tbody td tfoot
 th thead tr ul button label select option""".split())
-HIDDEN = frozenset("head script style template noscript svg iframe object textarea title".split())
+#: Elements whose text isn't shown.  <head> isn't one: its end tag may be left out, and whatever shows ends it.
+HIDDEN = frozenset("script style template noscript noframes svg iframe object textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that end an open paragraph, and those that end an open element of the same kind.
 ENDS_PARAGRAPH = BLOCKS - {"button", "label", "select", "option", "ins"}
@@ -76,8 +77,6 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             return
-        if tag == "body":
-            self.hidden = None
         if tag in HIDDEN:
             self.hidden = tag
         elif tag == "a":

@@ -40,6 +40,13 @@ def test_main_text_of_unseen_layouts(spark):
     assert [r["text"] for r in extract(rows, model).collect()][:3] == ["A & B One twox. Three.", "", ""]
 
 
+def test_head_without_end_tag_hides_no_text():
+    head = "<title>Site</title><meta charset=utf-8><style>p {}</style><script>let a</script>"
+    for start in ("</head><body>", "<body>", ""):
+        nodes = PageTree(f"<!doctype html><html><head>{head}{start}<article><p>One.<p>Two.</article>").nodes
+        assert [n.text for n in nodes if n.tag == "#text"] == ["One.", "Two."]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     """The chat turns are made up for the test."""
     call = lambda i, name="add", after=(), **a: {"id": i, "name": name, "arguments": a, "after": list(after)}
