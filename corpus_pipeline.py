@@ -14,9 +14,6 @@ from shoreline.llm.common import stored
 from shoreline.llm.queries import good_documents, tokenizer_path
 from shoreline.sources.tables import read_table
 
-#: A text whose likeliest language scores less than this isn't prose in any language known.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that read unlike known good ones."""
@@ -25,9 +22,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    named = language.identify(docs, language.train(docs), lang_column="_lang", score_column="_score")
-    return named.where((F.col("_lang") != language.UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    """Drop documents in none of the languages that documents are labelled with.
+
+    Without any label no language is known to be wanted, so all documents with a letter stay.
+    """
+    net = language.train(docs, others=True)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = language.identify(docs, net, lang_column="_lang", score_column="_score")
+    return named.where(F.col("_lang") != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ their bytes.  The network is trained here, in numpy, on a bounded sample.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -123,12 +124,27 @@ class ByteConvNet:
         return out
 
 
+def disguised(text: str, rng: random.Random) -> str:
+    """The text as one in no known language: its letters swapped throughout, at times for those of another script.
+
+    Vowels mostly stay vowels, so that the result reads like a language.
+    """
+    letters = sorted(set(filter(str.isalpha, text.lower())))
+    kind = rng.random()
+    if kind < 0.2:
+        first = rng.choice((0x61, 0x3B1, 0x430, 0x5D0, 0x628, 0x915, 0xE01, 0x3042, 0x4E00, 0xAC00))
+        return text.lower().translate({ord(c): first + rng.randrange(24) for c in letters})
+    groups = [letters] if kind < 0.4 else [[c for c in letters if (c in "aeiouyäöüáéíóúàèâêô") == v] for v in (True, False)]
+    return text.lower().translate({ord(a): b for g in groups for a, b in zip(g, rng.sample(g, len(g)))})
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
-          per_language: int = SAMPLE_PER_LANGUAGE) -> ByteConvNet | None:
+          per_language: int = SAMPLE_PER_LANGUAGE, others: bool = False) -> ByteConvNet | None:
     """Train on at most ``per_language`` texts of each language, picked by a hash of the text.
 
     Each text gives up to 16 windows spread over it.  Rows without text or language are
-    ignored; without any usable row there is no model.
+    ignored; without any usable row there is no model.  With ``others`` the model also
+    learns to answer ``und`` for languages it wasn't shown, from disguised copies of the texts.
     """
     order = F.xxhash64(F.col(text))
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
@@ -143,14 +159,17 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     pick = F.transform(F.sequence(F.lit(0), F.lit(15)),
                        lambda i: F.substring(F.col("text"), (i * F.length("text") / 16).cast("int") + 1, F.lit(128)))
     rows = rows.select("lang", F.when(F.length("text") > 2048, pick).otherwise(F.array("text")).alias("parts")).collect()
-    net = ByteConvNet(sorted(counts))
-    x, y = [], []
+    net = ByteConvNet(sorted({*counts, UNKNOWN} if others else counts))
+    x, y, rng = [], [], random.Random(13)
     for r in rows:
-        for part in r["parts"]:
+        examples = [(part, r["lang"]) for part in r["parts"]]
+        if others:
+            examples += [(disguised(part, rng), UNKNOWN) for part in r["parts"]]
+        for part, name in examples:
             cut = net.windows(part)
             cut = cut[(cut != 0).sum(1) >= min(24, len(part))]
             x.append(cut)
-            y += [net.languages.index(r["lang"])] * len(cut)
+            y += [net.languages.index(name)] * len(cut)
     if y:
         net.fit(np.concatenate(x), np.array(y))
     return net
