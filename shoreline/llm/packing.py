@@ -8,7 +8,6 @@ in logarithmic time.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,72 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreline.llm.common import slices, stored
+from shoreline.llm.word_ids import shipped_tokenizer
 
 #: Pieces that are packed together; more pieces make more groups, each wasting at most part of a sequence.
 GROUP_PIECES = 100_000
-CACHED_WORDS = 1_000_000
-#: These control characters separate words for Python but not for the tokenizer.
-ODD_SPACE = re.compile("[\x1c-\x1f]")
-
-
-class WordTokenizer:
-    """Token ids of whole texts from a word-level BPE file of the ``tokenizers`` library.
-
-    Such a tokenizer drops white space and never joins pieces across it, so each distinct
-    word is encoded once and its ids are reused.  Words of letters only are encoded many
-    in a call; their last token carries the end-of-word mark.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        plain: dict[str, list[tuple[str, str]]] = {}
-        other = []
-        for word in words:
-            stem, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
-            if stem.isalpha():
-                plain.setdefault(stem.lower() if stem.isascii() else stem, []).append((word, mark))
-            else:
-                other.append(word)
-        marks = {"": b""} | {m: self._ids([m])[0].tobytes() for m in ",."}
-        stems = list(plain)
-        for lo in range(0, len(stems), 20_000):
-            part = stems[lo:lo + 20_000]
-            ids = np.concatenate(self._ids([" ".join(part[i:i + 200]) for i in range(0, len(part), 200)]))
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            if len(stops) != len(part):
-                other += [word for stem in part for word, _ in plain[stem]]
-                continue
-            start = 0
-            for stem, stop in zip(part, (stops * 4).tolist()):
-                own = ids.data.cast("B")[start:stop].tobytes()
-                start = stop
-                for word, mark in plain[stem]:
-                    self.known[word] = own + marks[mark]
-        for lo in range(0, len(other), 10_000):
-            part = other[lo:lo + 10_000]
-            self.known.update(zip(part, (i.tobytes() for i in self._ids(part))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian 32-bit values."""
-        words = [None if ODD_SPACE.search(t) else t.split() for t in texts]
-        new = set().union(*(w for w in words if w)).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = set().union(*(w for w in words if w))
-        if new:
-            self._learn(new)
-        return [self._ids([t])[0].tobytes() if w is None else b"".join(map(self.known.__getitem__, w))
-                for t, w in zip(texts, words)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, doc_id: str, text: str) -> DataFrame:
@@ -91,26 +28,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int,
 
     The file is shipped to the tasks, so only the driver needs to see it.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        content = docs.sparkSession.sparkContext.broadcast(f.read())
+    tokenizer = shipped_tokenizer(docs.sparkSession, tokenizer_file)
     kind = dict(docs.dtypes)[doc_id]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(content.value)
-        last = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
+            texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
             for lo, hi in slices([len(t) for t in texts], 4 << 20):
-                rows = []
-                for name, ids in zip(batch["doc_id"].iloc[lo:hi], tokenizer.encode(texts[lo:hi])):
-                    ids += last
-                    for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                        part = ids[at:at + 4 * length]
-                        rows.append((name, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                ids, stops = tokenizer().encode(texts[lo:hi], end_id)
+                data, start, rows = memoryview(ids.astype("<u4", copy=False)).cast("B"), 0, []
+                for name, stop in zip(names[lo:hi], stops.tolist()):
+                    for piece, at in enumerate(range(start, stop, length)):
+                        past = min(stop, at + length)
+                        rows.append((name, piece, at - start, past - at, zlib.crc32(data[4 * at:4 * past])))
+                    start = stop
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    texts = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    pieces = texts.mapInPandas(run, "doc_id string, piece int, start long, length long, ids_crc32 long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm import fingerprints, jaccard_join, language, main_text, packing, pieces, quality, secrets, vectors
+from shoreline.llm import (divergence, fingerprints, jaccard_join, language, main_text, packing, pieces, quality, secrets,
+                           vector_packing, vectors)
 from shoreline.llm.labelled_pages import labelled_pages
 from shoreline.sources.tables import read_table
 
@@ -89,3 +90,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = main_text.ContentModel().fit(labelled_pages())
     found = main_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), model)
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 4096 tokens that need no padding."""
+    return vector_packing.pack(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source is from the other sources of its language, and the words that set it apart."""
+    return divergence.audit(read_table(spark, data_dir, "documents"))
