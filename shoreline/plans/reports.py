@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shoreline.functions.exact import money, ratio_half_up
 from shoreline.functions.retail import (distinct_customers, distinct_lines, from_x100, full_name,
                                         gross_line, net_x100, not_cancelled, status_is, status_key)
-from shoreline.operators.windows import ordered_sequence, rank_within
+from shoreline.operators.windows import ordered_sequence
 from shoreline.session import shared_root
 from shoreline.sources.tables import read_table
 
@@ -123,26 +123,20 @@ def report_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "loyalty_tier")
     spend = (spend.join(cust, "customer_id").filter(F.col("x").isNotNull())
              .withColumn("total_spend", money(from_x100(F.col("x")))).drop("x"))
-    shared_root(spark)
-    spend = spend.checkpoint(eager=True)
-    seq = ordered_sequence(spend, ["total_spend", "customer_id"], prefix="s", input_stored=True)
+    seq = ordered_sequence(spend, ["total_spend", "customer_id"], prefix="s", total=True)
     ties = seq.groupBy("total_spend").agg(F.min("s_pos").alias("first_pos"),
                                           F.max("s_pos").alias("last_pos"))
-    n = spend.count()
-    q, r = divmod(n, 4)
-    rn = F.col("s_pos")
-    if q == 0:
-        tile = rn
-    else:
-        tile = F.when(rn <= r * (q + 1), F.floor((rn - 1) / (q + 1)) + 1).otherwise(
-            F.floor((rn - 1 - r * (q + 1)) / q) + r + 1)
+    n, rn = F.col("s_total"), F.col("s_pos")
+    # The first n % 4 quartiles have one customer more than the others.
+    small, larger = F.floor(n / 4), n % 4
+    tile = F.when(rn <= larger * (small + 1), F.floor((rn - 1) / (small + 1)) + 1).otherwise(
+        F.floor((rn - 1 - larger) / F.greatest(small, F.lit(1))) + 1)
     out = seq.join(ties, "total_spend")
     return out.select(
         "customer_id", "customer_name", "loyalty_tier", "total_spend",
         tile.cast("int").alias("spend_quartile"),
-        (F.when(F.lit(n) > 1, (F.col("first_pos") - 1) / F.lit(max(n - 1, 1))).otherwise(0.0))
-        .cast("double").alias("percent_rank"),
-        (F.col("last_pos") / F.lit(n)).cast("double").alias("cume_dist"))
+        F.when(n > 1, (F.col("first_pos") - 1) / (n - 1)).otherwise(0.0).cast("double").alias("percent_rank"),
+        (F.col("last_pos") / n).cast("double").alias("cume_dist"))
 
 
 # -- order reports ---------------------------------------------------------------
@@ -435,15 +429,14 @@ def report_top_product_per_category(spark: SparkSession, data_dir: str) -> DataF
 def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n highest-revenue products per category, every product tied with the n-th kept.
 
-    Ranks come from ``rank_within`` over one row per product, so a large category
-    is spread over many tasks.
+    The filter on the rank lets Spark drop all but the best products of each task before
+    the shuffle by category, so a large category meets no single task.
     """
     products = _t(spark, data_dir, "products").select("product_id", "product_name", "category")
     per_product = _product_sales(spark, data_dir).join(products, "product_id")
-    ranked = rank_within(per_product, ("category",), "gross", "product_id", prefix="p")
-    return ranked.filter(F.col("p_rank") <= n).select(
-        "category", "product_id", "product_name",
-        F.col("gross").cast("decimal(18,2)").alias("revenue"), F.col("p_rank").cast("int").alias("revenue_rank"))
+    best = Window.partitionBy("category").orderBy(F.col("gross").desc_nulls_last())
+    ranked = per_product.withColumn("revenue_rank", F.rank().over(best)).filter(F.col("revenue_rank") <= n)
+    return ranked.select("category", "product_id", "product_name", F.col("gross").cast("decimal(18,2)").alias("revenue"), "revenue_rank")
 
 
 def products_in_many_orders(spark: SparkSession, data_dir: str, more_than: int = 3) -> DataFrame:
