@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 STATE_TYPES = ("insert", "update_postimage", "delete")
 
 
-def _order_key() -> Column:
+def order_key() -> Column:
     # Within one version a delete is applied before an insert or post-image.
     prio = F.when(F.col("change_type") == "delete", F.lit(0)).otherwise(F.lit(1))
     return F.struct(F.col("commit_version"), prio)
@@ -32,7 +32,7 @@ def state_as_of(history: DataFrame, key: str, payload: list[str], version: int |
     if timestamp is not None:
         h = h.filter(F.col("commit_timestamp") <= F.lit(timestamp).cast("timestamp_ntz"))
     cols = payload + ["change_type", "commit_version", "commit_timestamp"]
-    latest = h.groupBy(key).agg(F.max_by(F.struct(*cols), _order_key()).alias("r"))
+    latest = h.groupBy(key).agg(F.max_by(F.struct(*cols), order_key()).alias("r"))
     live = latest.filter(F.col("r.change_type") != "delete")
     out = live.select(key, *[F.col(f"r.{c}").alias(c) for c in payload],
                       *([F.col(f"r.{c}").alias(c) for c in ("change_type", "commit_version", "commit_timestamp")]
@@ -88,7 +88,7 @@ def prune(history: DataFrame, key: str, payload: list[str], cutoff: Column) -> D
     recent = h.filter(F.col("commit_timestamp") >= cutoff)
     older = h.filter(F.col("commit_timestamp") <= cutoff).filter(F.col("change_type").isin(*STATE_TYPES))
     cols = [c for c in h.columns if c != key]
-    decide = (older.groupBy(key).agg(F.max_by(F.struct(*cols), _order_key()).alias("r"))
+    decide = (older.groupBy(key).agg(F.max_by(F.struct(*cols), order_key()).alias("r"))
               .filter(F.col("r.change_type") != "delete")
               .filter(F.col("r.commit_timestamp") < cutoff)
               .select(key, *[F.col(f"r.{c}").alias(c) for c in cols]))

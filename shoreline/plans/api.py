@@ -226,3 +226,39 @@ def api_retry_fetch(spark: SparkSession, data_dir: str, concurrency: int = 8) ->
     fetched = req.select("request_url", "statuses", "bodies").repartition(concurrency).mapInPandas(
         _retry_batches, "request_url string, status int, attempts int, outcome string")
     return req.select("endpoint", "feed", "page_no", "request_url").join(fetched, "request_url")
+
+
+# -- whole documents ----------------------------------------------------------------
+
+def json_documents(responses: DataFrame) -> DataFrame:
+    """Adds ``records``, the objects of a body that is a valid JSON array of objects, else NULL.
+
+    The body is parsed as the only element of an array, so text after its end makes it invalid.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    only = F.try_variant_get(whole, "$", "array<variant>")
+    records = F.when(F.size(only) == 1, F.try_variant_get(F.get(only, F.lit(0)), "$", "array<variant>"))
+    objects = F.forall("records", lambda r: F.schema_of_variant(r).startswith("OBJECT"))
+    return responses.withColumn("records", records).withColumn("records", F.when(objects, F.col("records")))
+
+
+def load_post_documents(raw: DataFrame, damaged_dir: str) -> DataFrame:
+    """Typed records of whole post documents; damaged documents stay whole and are also written
+    to ``damaged_dir`` with the address they came from."""
+    posts = json_documents(raw.where("endpoint = 'posts' and http_status = 200").select("response_id", "request_url", "body"))
+    posts.where("records is null").select("response_id", "request_url", "body").write.mode("append").parquet(damaged_dir)
+    good = posts.where("records is not null").select("response_id", F.posexplode("records").alias("record_index", "r"))
+
+    def field(name: str, kind: str):
+        return F.try_variant_get("r", f"$.{name}", kind)
+
+    time = F.regexp_replace(field("updatedAt", "string"), "Z$", "").try_cast("timestamp_ntz")
+    typed = good.select("response_id", "record_index", field("id", "bigint").alias("id"), field("userId", "bigint").alias("user_id"),
+                        field("title", "string").alias("title"), time.alias("updated_at"), F.lit(None).cast("string").alias("corrupt_record"))
+    damaged = posts.where("records is null").select("response_id", F.lit(0).alias("record_index"), F.col("body").alias("corrupt_record"))
+    return typed.unionByName(damaged, allowMissingColumns=True)
+
+
+def post_documents_load(spark: SparkSession, data_dir: str, damaged_dir: str | None = None) -> DataFrame:
+    """Load landed post responses as whole JSON documents, one row per record or damaged document."""
+    return load_post_documents(_raw(spark, data_dir), damaged_dir or scratch_path(spark, "damaged_posts"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions.retail import distinct_customers
+from shoreline.operators.tables import create_table_as
 from shoreline.session import path_exists, scratch_path
 from shoreline.sources import landing as L
 from shoreline.sources.tables import read_table
@@ -59,6 +60,38 @@ def loaded_csv_lines(lines: DataFrame) -> DataFrame:
         "file_path", "line_no", L.record_map(F.col("header"), F.col("fields")).alias("record"))
 
 
+def column_types(lines: DataFrame) -> DataFrame:
+    """Columns of landed CSV files with the narrowest type that holds all their values.
+
+    Counts of fitting values merge in any order, so all files are typed in one pass, however
+    large a file is.  Header names of files without data lines count too.
+    """
+    csv = lines.where(L.file_name(F.col("file_path")).endswith(".csv"))
+    table = F.regexp_replace(L.file_name(F.col("file_path")), r"\.csv$", "").alias("table_name")
+    empty = L.parsed_lines(csv).where("line_no = 1").select(
+        table, F.explode(L.header_names(F.col("fields"))).alias("column_name"), F.lit(None).cast("string").alias("value"))
+    values = loaded_csv_lines(lines).select("table_name", F.explode("record").alias("column_name", "value")).union(empty)
+    value = F.col("value")
+    plain = value.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z")
+    fits = {
+        "filled_values": value.isNotNull(),
+        "integer_values": plain & ~value.contains(".") & value.try_cast("bigint").isNotNull(),
+        "decimal_values": plain,
+        "date_values": value.rlike(ISO_DATE) & F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).isNotNull(),
+    }
+    counts = values.groupBy("table_name", "column_name").agg(*(F.count_if(test).alias(name) for name, test in fits.items()))
+    filled = F.col("filled_values")
+    kind = F.when(filled == 0, "string")
+    for name, column in (("bigint", "integer_values"), ("decimal", "decimal_values"), ("date", "date_values")):
+        kind = kind.when(F.col(column) == filled, name)
+    return counts.withColumn("inferred_type", kind.otherwise("string"))
+
+
+def landed_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the landed CSV files and the types to declare for them."""
+    return column_types(_lines(spark, data_dir))
+
+
 def load_folder_to_tables(spark: SparkSession, data_dir: str, target_root: str | None = None,
                           max_parallel: int = 10) -> DataFrame:
     """Append each landed .csv file to the table named after it, columns from its header.
@@ -67,9 +100,8 @@ def load_folder_to_tables(spark: SparkSession, data_dir: str, target_root: str |
     each table is appended to (created on first load) under ``target_root``.
     """
     root = target_root or scratch_path(spark, "landing_tables")
-    rows = loaded_csv_lines(_lines(spark, data_dir))
-    staged = f"{root}/_staged"
-    rows.write.mode("errorifexists").partitionBy("table_name").parquet(staged)
+    staged = scratch_path(spark, "landed_lines")
+    loaded_csv_lines(_lines(spark, data_dir)).write.partitionBy("table_name").parquet(staged)
     loaded = spark.read.parquet(staged)
     names = [r["table_name"] for r in loaded.select("table_name").distinct().collect()]
 
@@ -177,9 +209,21 @@ def customer_files_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.schema(schema).parquet(target).select(*cols)
 
 
-def bulk_load(lines: DataFrame, max_errors: int, reject_dir: str, table_dir: str) -> DataFrame:
+def record_load(spark: SparkSession, log_dir: str, table: str, loaded: int, rejected: int, **facts) -> None:
+    """Add one row to a log of loads: the table, its rows loaded and rejected, and further facts as text."""
+    texts = {name: None if value is None else str(value) for name, value in facts.items()}
+    row = [(table, loaded, rejected, texts)]
+    (spark.createDataFrame(row, "table_name string, rows_loaded long, rows_rejected long, facts map<string,string>")
+     .withColumn("finished_at", F.localtimestamp()).write.mode("append").parquet(log_dir))
+
+
+def bulk_load(lines: DataFrame, max_errors: int, reject_dir: str, table_dir: str,
+              log_dir: str | None = None) -> DataFrame:
     """COPY INTO for landed product CSV files: typed rows, rejects with reasons, error ceiling.
 
+    The numbers of rows loaded and rejected go to the log at ``log_dir`` (default: beside the
+    table), also when the load fails.
+
     Everything is parsed and persisted before the split, so rejects are counted on
     all columns.  Raises ``BulkLoadError`` (loading nothing) past ``max_errors``.
     """
@@ -200,6 +244,8 @@ def bulk_load(lines: DataFrame, max_errors: int, reject_dir: str, table_dir: str
     rejects = checked.filter(F.col("reason").isNotNull())
     n_rejects = rejects.count()
     rejects.select("file_path", "line_no", "text", "reason").write.mode("append").parquet(reject_dir)
+    n_good = checked.count() - n_rejects
+    record_load(lines.sparkSession, log_dir or f"{table_dir}_loads", "products", n_good if n_rejects <= max_errors else 0, n_rejects)
     if n_rejects > max_errors:
         raise BulkLoadError(f"{n_rejects} rejected lines exceed the ceiling of {max_errors}")
     good = checked.filter(F.col("reason").isNull()).select(
@@ -213,7 +259,7 @@ def bulk_load_with_rejects(spark: SparkSession, data_dir: str, max_errors: int =
     """Bulk-load product files; past the error ceiling the load fails and yields no rows."""
     root = out_dir or scratch_path(spark, "bulk_products")
     try:
-        loaded = bulk_load(_lines(spark, data_dir), max_errors, f"{root}/rejects", f"{root}/table")
+        loaded = bulk_load(_lines(spark, data_dir), max_errors, f"{root}/rejects", f"{root}/table", f"{root}/loads")
     except BulkLoadError:
         return spark.createDataFrame([], "file_path string, line_no int, product_id bigint, product_name string, "
                                          "category string, price decimal(10,2), stock int")
@@ -309,3 +355,51 @@ def copy_texts_to_json(spark: SparkSession, fetched: DataFrame, columns: list[st
                                    *[L.field(F.col("fields"), i).alias(c) for i, c in enumerate(columns)])
     out.write.mode("errorifexists").option("ignoreNullFields", True).json(out_dir)
     return spark.read.schema(out.schema).json(out_dir)
+
+
+LOADED_COLUMNS = ["customer_id", "customer_name", "email", "phone", "address", "created_at", "loaded_date"]
+
+
+def load_customers_by_columns(lines: DataFrame, run_at: str, root: str, name: str) -> DataFrame:
+    """Convert customer files to an external Parquet table, then load the warehouse table from it by column list.
+
+    Under ``root``: ``staged`` holds all lines as text with the date of the run, ``rejects`` the rows
+    that do not fit with a reason, ``warehouse`` the loaded table and ``loads`` its log.  The
+    tables are registered as ``{name}_staged`` and ``{name}``.  Columns outside the list take the defaults that the
+    warehouse table declares.
+    """
+    spark = lines.sparkSession
+    rows = _customer_text(_customer_lines(lines).filter(F.col("n_fields") == F.size("header")))
+    staged = create_table_as(spark, f"{name}_staged", rows.select(
+        "file_path", "line_no", *CUSTOMER_COLUMNS, F.to_date(F.lit(run_at)).alias("loaded_date")), f"{root}/staged")
+
+    reason = F.when(~F.coalesce(_valid_id(F.col("customer_id")), F.lit(False)), "customer_id not an integer").when(
+        F.col("customer_name").isNull(), "customer_name missing").when(
+        ~F.coalesce(_valid_date(F.col("created_at")), F.lit(False)), "created_at not a date")
+    for column, length in CUSTOMER_LIMITS.items():
+        reason = reason.when(F.length(column) > length, f"{column} too long")
+    checked = staged.withColumn("reason", reason)
+    checked.where("reason is not null").write.parquet(f"{root}/rejects")
+
+    spark.sql(f"""CREATE TABLE {name} (file_path STRING, line_no INT, customer_id BIGINT, customer_name STRING, email STRING, phone STRING,
+        address STRING, created_at DATE, loaded_date DATE, loaded_at TIMESTAMP_NTZ DEFAULT TIMESTAMP_NTZ '{run_at}',
+        data_quality_flag STRING DEFAULT 'PASS') USING parquet LOCATION '{root}/warehouse'""")
+    good = checked.where("reason is null").select(
+        "file_path", "line_no", *(F.col(c).try_cast({"customer_id": "bigint", "created_at": "date"}.get(c, "string")).alias(c)
+                                  for c in CUSTOMER_COLUMNS), "loaded_date")
+    good.createOrReplaceTempView(f"{name}_good")
+    columns = ", ".join(["file_path", "line_no", *LOADED_COLUMNS])
+    spark.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {name}_good")
+    spark.catalog.dropTempView(f"{name}_good")
+
+    loaded = spark.table(name)
+    facts = loaded.agg(F.count("*").alias("n"), F.count_distinct("customer_id").alias("distinct_customers"),
+                       F.min("created_at").alias("earliest_created_at"), F.max("created_at").alias("latest_created_at")).first().asDict()
+    record_load(spark, f"{root}/loads", name, facts.pop("n"), spark.read.parquet(f"{root}/rejects").count(), **facts)
+    return loaded
+
+
+def customers_parquet_load(spark: SparkSession, data_dir: str, run_at: str = "2026-06-29 00:00:00", root: str | None = None) -> DataFrame:
+    """Convert landed customer files to a dated Parquet table and bulk-load it into the warehouse."""
+    root = root or scratch_path(spark, "customers_load")
+    return load_customers_by_columns(_lines(spark, data_dir), run_at, root, "customers_" + root.rsplit("-", 1)[-1].replace("/", "_"))

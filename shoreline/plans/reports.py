@@ -339,6 +339,26 @@ def daily_revenue_7day(spark: SparkSession, data_dir: str) -> DataFrame:
                        money(F.sum("net").over(w), 20).alias("trailing_7d"))
 
 
+def year_on_year(days: DataFrame) -> DataFrame:
+    """Every calendar day from the first to the last of ``days`` (``order_day``, ``day_revenue``), beside the
+    same weekday 364 days earlier.  A day without a row earned 0.00."""
+    span = days.agg(F.min("order_day").alias("a"), F.max("order_day").alias("b")).where("a is not null")
+    calendar = span.select(F.explode(F.sequence("a", "b")).alias("order_day"))
+    every = calendar.join(days, "order_day", "left").select("order_day", F.coalesce("day_revenue", F.lit(0)).cast("decimal(18,2)").alias("net_revenue"))
+    earlier = every.select(F.date_add("order_day", 364).alias("order_day"), F.col("net_revenue").alias("comparable_revenue"))
+    now, then = F.col("net_revenue"), F.col("comparable_revenue")
+    # Both in cents; the sign of the earlier revenue moves to the numerator.
+    change = ratio_half_up((now - then) * 10_000 * F.signum(then).cast("int"), F.abs(then) * 100, 0, 2, 24)
+    return every.join(earlier, "order_day", "left").select(
+        "order_day", F.year("order_day").alias("year"), F.quarter("order_day").alias("quarter"), F.weekofyear("order_day").alias("week_of_year"),
+        F.dayofweek("order_day").alias("day_of_week"), "net_revenue", "comparable_revenue", change.alias("change_pct"))
+
+
+def comparable_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue of every calendar day beside the comparable day a year earlier."""
+    return year_on_year(daily_revenue_7day(spark, data_dir).select("order_day", "day_revenue"))
+
+
 def category_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue for every category and month of the order span, 0.00 where nothing sold.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoreline.functions import udfs
 from shoreline.functions.exact import money, ratio_half_up
 from shoreline.functions.retail import distinct_customers, full_name
+from shoreline.operators.trees import levels, sums_below
 from shoreline.operators.windows import rank_within
 from shoreline.session import shared_root
 from shoreline.sources.tables import read_table
@@ -172,6 +173,25 @@ def staff_hierarchy(spark: SparkSession, data_dir: str, max_levels: int | None =
                       "hierarchy_path")
 
 
+def span_cost(staff: DataFrame) -> DataFrame:
+    """Per manager in the tree, the active people and the payroll below them at all levels."""
+    tree = levels(staff.select("employee_id", "manager_id", "salary", "is_active"), "employee_id", "manager_id")
+    active = F.col("is_active").cast("long")
+    salary = F.when(F.col("is_active"), F.coalesce("salary", F.lit(0))).otherwise(0).cast("decimal(20,2)")
+    below = sums_below(tree, "employee_id", "manager_id", {"direct_reports": active, "total_reports": active, "total_salary": salary},
+                       only_children=("direct_reports",))
+    return below.select("employee_id", "direct_reports", "total_reports", F.col("total_salary").cast("decimal(20,2)").alias("total_salary"),
+                        F.col("levels_below").cast("int").alias("levels_below"))
+
+
+def manager_span_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every manager, the people and payroll below them at all levels of the management tree.
+
+    Inactive employees are not counted, but the people below them are.
+    """
+    return span_cost(_staff(spark, data_dir))
+
+
 def _active_known(spark, data_dir) -> DataFrame:
     return _staff(spark, data_dir).filter(F.col("is_active")).join(
         _departments(spark, data_dir).select("department_id", "department_name", "location"), "department_id")

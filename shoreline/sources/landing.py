@@ -52,10 +52,18 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return c.withColumn("fields", split_fields(F.col("text"))).withColumn("n_fields", F.size("fields"))
 
 
+def header_names(fields: Column) -> Column:
+    """Names of a header's columns.  An empty name becomes ``column_`` and its place from 1; a name that
+    occurred before in any case gets its place appended, as in ``email_4``."""
+    names = F.transform(fields, lambda f, i: F.coalesce(field_value(f), F.concat(F.lit("column_"), (i + 1).cast("string"))))
+    return F.transform(names, lambda name, i: F.when(
+        F.exists(F.slice(names, F.lit(1), i), lambda earlier: F.lower(earlier) == F.lower(name)), F.concat(name, F.lit("_"), (i + 1).cast("string"))).otherwise(name))
+
+
 def with_header(parsed: DataFrame) -> DataFrame:
     """Data lines (line_no > 1) joined with their file's header field names."""
     headers = parsed.filter(F.col("line_no") == 1).select(
-        "file_path", F.transform("fields", field_value).alias("header"))
+        "file_path", header_names(F.col("fields")).alias("header"))
     data = parsed.filter(F.col("line_no") > 1)
     return data.join(headers, "file_path")
 
