@@ -2,8 +2,9 @@
 
 Messages hold calls and results as JSON.  A call is joined to its result by conversation
 and call id, its arguments are checked against the tool's schema, and calls are put in an
-order in which each follows the calls whose results it uses.  Every linked call is
-written as canonical JSON, ready for a training transcript.
+order in which each follows the calls whose results it uses.  Messages already come in that
+order, so only the calls inside a message need sorting.  Every linked call is written as
+canonical JSON, ready for a training transcript.
 """
 
 from __future__ import annotations
@@ -50,26 +51,27 @@ def problems(value: Any, schema: dict, at: str = "$") -> list[str]:
     return found
 
 
-def levels(calls: DataFrame) -> DataFrame:
-    """Topological level of every call: 0 without known predecessors, else one more than the highest of them.
-
-    ``calls`` has conv, id and after (ids that must come first).  Levels are raised in
-    rounds of joins over the edges only, as many as the longest chain; calls that
-    are part of a cycle or follow one get NULL.
-    """
-    nodes = calls.select("conv", "id").distinct()
-    edges = stored(calls.select("conv", "id", F.explode("after").alias("needs")).distinct()
-                   .join(nodes.withColumnRenamed("id", "needs"), ["conv", "needs"]), "edges")
-    ready = stored(nodes.join(edges, ["conv", "id"], "left_anti").withColumn("level", F.lit(0)), "level")
-    done, waiting, level = ready, edges, 0
-    while not ready.isEmpty():
-        level += 1
-        open_edges = stored(waiting.join(ready.select("conv", F.col("id").alias("needs")), ["conv", "needs"], "left_anti"),
-                            "waiting")
-        ready = stored(waiting.select("conv", "id").distinct().join(open_edges, ["conv", "id"], "left_anti")
-                       .withColumn("level", F.lit(level)), "level")
-        done, waiting = done.union(ready), open_edges
-    return done
+def levels(calls: list[dict]) -> list[int | None]:
+    """Topological level of each call of one message: 0 if it needs none of the others, else one more
+    than the highest that it needs.  None for calls in a cycle or after one."""
+    first = {c["id"]: i for i, c in reversed(list(enumerate(calls)))}
+    needs = [{first[n] for n in (c["after"] if c["after"] is not None else ()) if n in first} for c in calls]
+    used_by: list[list[int]] = [[] for _ in calls]
+    for i, needed in enumerate(needs):
+        for j in needed:
+            used_by[j].append(i)
+    open_needs, found = [len(n) for n in needs], [None] * len(calls)
+    ready, level = [i for i, n in enumerate(open_needs) if not n], 0
+    while ready:
+        following = []
+        for i in ready:
+            found[i] = level
+            for j in used_by[i]:
+                open_needs[j] -= 1
+                if not open_needs[j]:
+                    following.append(j)
+        ready, level = following, level + 1
+    return found
 
 
 def link_calls(messages: DataFrame, schemas: dict[str, dict], conv: str = "conv_id", turn: str = "turn",
@@ -79,20 +81,24 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict], conv: str = "conv_
     Calls are in assistant messages, as ``{"tool_calls": [{"id", "name", "arguments",
     "after"}]}``; a result is a message of role ``tool`` with ``{"tool_call_id",
     "content"}``.  Returns conv_id, turn, position (in the message), call_id, name, level
-    (topological), status, problems and serialised.
+    (topological, in the message), status, problems and serialised.  In the order of turn and level,
+    every call follows those that it needs.
 
     Status is ``linked``, ``unanswered`` (no result after the call), ``invalid``
     (arguments break the schema or aren't JSON), ``unknown_tool``, ``repeated_id`` (the
-    conversation used the id before) or ``cyclic``; the first that applies in the order
+    conversation used the id before) or ``cyclic`` (in or after a cycle of its message, or in need of
+    a call of a later message); the first that applies in the order
     repeated_id, unknown_tool, invalid, cyclic, unanswered.  Of several results the
     earliest after the call counts.  Messages that aren't JSON, results without a call and
     rows with NULL in conversation, role or text give nothing.
     """
     rows = messages.select(F.col(conv).alias("conv"), F.col(turn).alias("turn"), F.col(role).alias("role"),
                            F.col(text).alias("text")).where("conv is not null and text like '{%'")
-    calls = (rows.where("role = 'assistant'")
-             .select("conv", "turn", F.posexplode(F.from_json("text", f"tool_calls array<{CALL}>")["tool_calls"]).alias("position", "c"))
-             .select("conv", "turn", "position", "c.*").where("id is not null"))
+    sort = F.pandas_udf(lambda messages: messages.map(levels), "array<int>")
+    asked = rows.where("role = 'assistant'").select("conv", "turn", F.expr(
+        f"filter(from_json(text, 'tool_calls array<{CALL}>').tool_calls, c -> c is not null)").alias("calls")).where("size(calls) > 0")
+    calls = (asked.select("conv", "turn", F.posexplode(F.arrays_zip("calls", sort("calls").alias("level"))).alias("position", "c"))
+             .select("conv", "turn", "position", "c.calls.*", F.col("c.level").alias("level")).where("id is not null"))
     order = "partition by conv, id order by turn nulls first, position, name, arguments"
     calls = stored(calls.withColumn("use", F.expr(f"row_number() over ({order})")), "calls")
     results = stored(rows.where("role = 'tool'").select(
@@ -117,8 +123,12 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict], conv: str = "conv_
             out.append((found, text))
         return pd.DataFrame(out, columns=["problems", "serialised"])
 
+    needed = first.select("conv", F.col("id").alias("needs"), F.col("turn").alias("needed_turn"))
+    early = (first.select("conv", "id", "turn", F.explode("after").alias("needs")).join(needed, ["conv", "needs"])
+             .where("needed_turn > turn").select("conv", "id", F.lit(True).alias("early")).distinct())
     known = F.coalesce(F.col("name").isin(list(schemas)), F.lit(False))
-    linked = (calls.join(answers, ["conv", "id"], "left").join(levels(first.select("conv", "id", "after")), ["conv", "id"], "left")
+    linked = (calls.join(answers, ["conv", "id"], "left").join(early, ["conv", "id"], "left")
+              .withColumn("level", F.when(F.col("early").isNull(), F.col("level")))
               .withColumn("checked", check(F.struct("name", "arguments", "id", "content"))))
     status = (F.when(F.col("use") > 1, "repeated_id").when(~known, "unknown_tool")
               .when(F.size("checked.problems") > 0, "invalid").when(F.col("level").isNull(), "cyclic")

@@ -6,7 +6,7 @@ import numpy as np
 
 from shoreline.llm.labelled_pages import labelled_pages
 from shoreline.llm.main_text import ContentModel, PageTree, extract, features
-from shoreline.llm.tool_calls import link_calls
+from shoreline.llm.tool_calls import levels, link_calls
 from shoreline.llm.vectors import near_vectors
 
 
@@ -65,3 +65,14 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (5, "a"): "repeated_id", (5, "f"): "cyclic", (5, "g"): "cyclic"}
     assert found[1, "b"]["level"] == 1 and found[1, "a"]["level"] == 0
     assert found[1, "a"]["serialised"] == '{"arguments":{"x":1},"id":"a","name":"add","result":"é"}'
+
+
+def test_calls_follow_the_calls_they_need(spark):
+    """The calls are made up for the test."""
+    calls = [{"id": i, "after": after} for i, after in (("c", ["b", "a"]), ("b", ["a", "a"]), ("a", None), ("x", ["y"]), ("y", ["x"]), ("z", ["x"]), ("o", ["gone"]))]
+    assert levels(calls) == [2, 1, 0, None, None, None, 0]
+    message = lambda *calls: json.dumps({"tool_calls": [{"id": i, "name": "t", "arguments": {}, "after": after} for i, after in calls]})
+    rows = [(1, n, "assistant", message((str(n), [str(n - 1)]))) for n in range(50)] + [(2, 1, "assistant", message(("p", ["q"]))), (2, 2, "assistant", message(("q", [])))]
+    found = link_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), {"t": {}}).collect()
+    assert {(r["conv_id"], r["call_id"]) for r in found if r["status"] == "cyclic"} == {(2, "p")} and len(found) == 52
+    assert link_calls(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), {}).count() == 0
