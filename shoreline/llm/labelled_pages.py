@@ -59,7 +59,8 @@ def part(rng: random.Random, kind: str, mark: str = "") -> str:
         "side": lambda: f"<h3>{sentence(rng, 1, 3)}</h3>" + rng.choice([links(rng, 5), f"<p>{prose(rng)}</p>"]),
         "notice": lambda: rng.choice(["{}", "<p>{}</p>"]).format(prose(rng)) + "<button>OK</button>" * rng.randint(0, 1),
         "ad": lambda: rng.choice(["{}", "<p>{}</p>", '<a href="/x">{}</a>']).format(prose(rng)),
-        "form": lambda: f"<label>{sentence(rng, 1, 4)}</label><input><button>{sentence(rng, 1, 2)}</button>",
+        "form": lambda: rng.choice([f"<label>{sentence(rng, 1, 4)}</label>", prose(rng), f"<p>{prose(rng)}</p>"]) + (
+            f"<input><button>{sentence(rng, 1, 2)}</button>" * rng.randint(0, 1)),
         "comments": lambda: f"<h3>{sentence(rng, 1, 2)}</h3>" + "".join(
             rng.choice(['<div class="comment"><p>{}</p></div>', "<li><p>{}</p></li>", "<p>{}</p>"]).format(prose(rng))
             for _ in range(rng.randint(1, 5))),
@@ -70,14 +71,19 @@ def part(rng: random.Random, kind: str, mark: str = "") -> str:
 def labelled_page(rng: random.Random) -> str:
     """One page with its main content marked."""
     some = lambda kinds, chance, mark="": "".join(part(rng, k, mark) for k in kinds if rng.random() < chance)
-    blocks = [f"<h1>{sentence(rng, 1, 12)}</h1>"] if rng.random() < 0.8 else []
+    blocks = [f"<h1>{sentence(rng, 1, 12)}</h1>"] if rng.random() < 0.65 else []
     for _ in range(rng.choice([0, 1, 2, 4, 8, 12])):
         blocks.append(rng.choice(["<p>{}</p>"] * 6 + ["<p><b>{}<br>", "<h2>{}</h2>", "<blockquote>{}</blockquote>",
                                                      "<ul><li>{}</li></ul>", "<div>{}</div>", "<pre>{}</pre>"]).format(prose(rng)))
-    if rng.random() < 0.3:
-        blocks.insert(rng.randint(0, len(blocks)), some(["ad", "side", "form"], 0.5, ' data-main="no"'))
+    if rng.random() < 0.6:
+        for kind in ("ad", "side", "form", "notice", "menu", "footer", "header"):
+            blocks.insert(rng.randint(0, len(blocks)), some([kind], 0.25, ' data-main="no"'))
     if rng.random() < 0.3:
         blocks.append(part(rng, "comments", ' data-main="no"'))
+    if rng.random() < 0.35:  # nothing encloses the article but the page
+        around = [some(kinds, chance, ' data-main="no"') for kinds, chance in (
+            (["notice", "header", "menu", "ad", "form"], 0.4), (["comments", "side", "ad", "form", "menu", "notice"], 0.25), (["footer"], 0.6))]
+        return f"<html><head><title>{sentence(rng)}</title></head><body data-main>{around[0]}{''.join(blocks)}{''.join(around[1:])}</body></html>"
     tag = rng.choice(["article", "article", "article", "main", "div", "section"])
     name = f' class="{rng.choice(NAMES["article"])}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
     article = f"<{tag}{name} data-main>{''.join(blocks) or sentence(rng)}</{tag}>"

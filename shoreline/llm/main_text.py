@@ -29,6 +29,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ENDS_PARAGRAPH = BLOCKS - {"button", "label", "select", "option", "ins"}
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
+#: What running text is made of.  An article is an element that holds much of the page's; it may be <body> itself.
+PROSE = frozenset("#text p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 NAME = re.compile("[a-z]+")
 
 
@@ -124,13 +126,21 @@ def features(nodes: list[Node]) -> list[list[str]]:
     for i in range(len(nodes) - 1, 0, -1):
         size[nodes[i].parent] += size[i]
         linked[nodes[i].parent] += linked[i]
-    out = []
+    prose = [0] * len(nodes)
+    for i, n in enumerate(nodes[1:], 1):
+        if n.tag in PROSE:
+            prose[n.parent] += size[i]
+    out, most = [], max(prose)
     for i, n in enumerate(nodes):
         share = linked[i] / size[i] if size[i] else 0
         own = ["any", f"tag {n.tag}", f"links {min(3, int(4 * share))}"]
         own += [f"name {x}" for x in n.names]
+        if i:
+            own += [f"under {x}" for x in (nodes[n.parent].tag, *nodes[n.parent].names)]
+        if n.tag not in PROSE:
+            own += [f"holds {min(3, 4 * prose[i] // max(1, size[0]))} of the page", f"holds most {0 < prose[i] == most} {n.tag}"]
         if n.tag == "#text":
-            own += [f"length {min(9, len(n.text)).bit_length() + len(n.text).bit_length()}", f"in {nodes[n.parent].tag}",
+            own += [f"length {min(9, len(n.text)).bit_length() + len(n.text).bit_length()}",
                     f"ends {n.text[-1] in '.!?:;'}", f"sign {n.text[0] in '©|»›'}"]
         out.append(own)
     return out

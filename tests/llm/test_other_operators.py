@@ -1,5 +1,6 @@
 """Vectors, pages and tool calls, on rows made up for the tests."""
 
+import itertools
 import json
 
 import numpy as np
@@ -40,6 +41,36 @@ def test_main_text_of_unseen_layouts(spark):
     assert [r["text"] for r in extract(rows, model).collect()][:3] == ["A & B One twox. Three.", "", ""]
 
 
+def test_articles_without_wrapper_and_clutter_inside_articles():
+    """The pages are made up for the test."""
+    model = ContentModel().fit(labelled_pages())
+    first, second = "<p>The town council met on Tuesday to talk about the new bridge.</p>", "<p>Work begins in May and will take two years.</p>"
+    text = "The town council met on Tuesday to talk about the new bridge. Work begins in May and will take two years."
+    menu, foot = "<nav><a href=x>Home</a> <a href=x>News</a></nav>", "<footer>&copy; 2024 Site</footer>"
+    assert " ".join(model.blocks(f"<body>{first}{second}</body>")) == text
+    clutter = ["", '<div class="ad">{}</div>', '<div class="ad"><p>{}</p></div>', '<div class="cookie">{}</div>', "<aside>{}</aside>", "<aside><p>{}</p></aside>",
+               "<footer>{}</footer>", "<nav>{}</nav>", "<form>{}</form>", "<form><p>{}</p></form>", '<section id="comments"><p>{}</p></section>']
+    for part in clutter:
+        part = part.format("Buy now and save half the price on all our shoes this week.")
+        for page in ("<body>{}{}{}</body>", "<html><head><title>x</title></head><body>" + menu + "{}{}{}" + foot + "</body></html>",
+                     "<html><body>" + menu + "<article>{}{}{}</article>" + foot + "</body></html>"):
+            assert " ".join(model.blocks(page.format(first, part, second))) == text, page.format(first, part, second)
+
+
+def test_marginals_equal_all_labellings():
+    """Every labelling of a small page is summed up; the page is made up for the test."""
+    model = ContentModel().fit(labelled_pages(60), rounds=1)
+    nodes = PageTree("<div class=post><p>One two.</p><aside>Three</aside></div><footer>Four</footer>").nodes
+    names = features(nodes)
+    total, content = 0.0, np.zeros(len(nodes))
+    for labels in itertools.product((0, 1), repeat=len(nodes)):
+        score = sum(model.weights.get(f, 0.0) for own, on in zip(names, labels) if on for f in own)
+        score += sum(model.pairs[labels[n.parent]][on] for n, on in zip(nodes[1:], labels[1:]))
+        total += np.exp(score)
+        content += np.exp(score) * np.array(labels)
+    assert np.allclose(model.marginals(nodes, names)[0], content / total)
+
+
 def test_head_without_end_tag_hides_no_text():
     head = "<title>Site</title><meta charset=utf-8><style>p {}</style><script>let a</script>"
     for start in ("</head><body>", "<body>", ""):
