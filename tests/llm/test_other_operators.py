@@ -26,6 +26,18 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 905))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=24).tolist(), 1) for i in range(80)]
+    short = rng.normal(size=7)
+    rows += [(100, short.tolist(), 1), (101, (short * 2).tolist(), 1), (102, (short + 0.01).tolist(), 1), (103, [*short.tolist(), 0.0], 1), (104, [3.0], 1), (105, [4.0], 1)]
+    vectors = spark.createDataFrame([(*r, 5, "x") for r in rows], "vec_id long, embedding array<double>, label int, key int, copies string")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_vectors(vectors).collect()}
+    assert found == {i: (0, i, True) for i in range(80)} | {
+        100: (2, 100, True), 101: (2, 100, False), 102: (2, 100, False), 103: (0, 103, True), 104: (1, 104, True), 105: (1, 104, False)}
+    assert near_vectors(vectors.limit(0)).count() == 0
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = ContentModel().fit(labelled_pages(600))
     right = total = 0
