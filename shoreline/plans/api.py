@@ -174,14 +174,15 @@ def page_answers(raw: DataFrame, max_retries: int = 3) -> DataFrame:
 
 
 def read_pages(raw: DataFrame, max_retries: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Pages each feed's reader gets from page 1 until an empty page (or a failed or
-    missing one), and the bodies that are not JSON arrays (quarantine)."""
+    """Pages each feed's reader gets from page 1 until an empty or a missing one, and the bodies
+    that are not JSON arrays (quarantine).  A page that failed every retry has no body; reading
+    goes on with the next."""
     pages = page_answers(raw, max_retries)
     elems = A.body_elements(F.col("body"))
     pages = pages.withColumn("elems", elems)
     w = Window.partitionBy("endpoint", "feed").orderBy("page_no")
     pages = pages.withColumn("expected", F.row_number().over(w))
-    stop = (F.col("body").isNull() | (F.size("elems") == 0) | (F.col("page_no") != F.col("expected")))
+    stop = F.coalesce(F.size("elems") == 0, F.lit(False)) | (F.col("page_no") != F.col("expected"))
     ends = pages.groupBy("endpoint", "feed").agg(
         F.min(F.when(stop, F.col("expected"))).alias("stop_page"))
     read = pages.join(ends, ["endpoint", "feed"]).filter(
@@ -193,10 +194,16 @@ def read_pages(raw: DataFrame, max_retries: int = 3) -> tuple[DataFrame, DataFra
 
 
 def api_page_reader(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Read every feed from page 1 until an empty page, retrying throttled and failed calls."""
+    """Read every feed from page 1 until an empty page, retrying throttled and failed calls.
+
+    Unreadable bodies go to ``quarantine_dir``, and pages that failed every retry to the
+    folder of that name with ``-failed`` added.
+    """
     read, bad = read_pages(_raw(spark, data_dir))
     target = quarantine_dir or scratch_path(spark, "api_quarantine")
     bad.write.mode("append").parquet(target)
+    failed = read.where("body is null").select("endpoint", "feed", "page_no", "request_url")
+    failed.write.mode("append").parquet(f"{target}-failed")
     rec = read.select("endpoint", "feed", "page_no", F.posexplode("elems").alias("record_index", "rec"))
     return rec.select("endpoint", "feed", "page_no", F.col("record_index").cast("int"),
                       F.get_json_object("rec", "$.id").try_cast("bigint").alias("record_id"))

@@ -7,7 +7,7 @@ rows, and merges of the latest catalog into the products table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.operators import history as hist
@@ -114,3 +114,36 @@ def stock_feed_merge(spark: SparkSession, data_dir: str, from_version: int = 200
     return merge(products, feed, ["product_name"], update_set={"stock_qty": "stock_qty"},
                  insert_values=None, delete_not_matched_by_source=F.col("is_discontinued"),
                  check_unique=False).select(KEY, "product_name", "stock_qty", "is_discontinued")
+
+
+def stock_by_day(history: DataFrame) -> DataFrame:
+    """Products, units and value in stock at the end of every day, per category.
+
+    Only the last change of a product on a day counts.  It adds the product to its category from
+    that day on and takes it off when the next change comes; summing these changes over the
+    calendar gives each day's stock without writing the catalog out per day.
+    """
+    day = F.to_date("commit_timestamp")
+    cols = ["category", "stock_qty", "unit_price", "change_type"]
+    last = history.where(F.col("change_type").isin(*hist.STATE_TYPES)).groupBy(KEY, day.alias("day")).agg(
+        F.max_by(F.struct(*cols), hist.order_key()).alias("r"))
+    # A product has at most one row per calendar day.
+    listed = last.withColumn("until", F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))).where("r.change_type <> 'delete'")
+    units = F.col("r.stock_qty").cast("long")
+    held = listed.select("day", "until", "r.category", F.lit(1).cast("long").alias("products"), units.alias("units"),
+                         (units * F.col("r.unit_price")).cast("decimal(24,2)").alias("value"))
+    sums = ["products", "units", "value"]
+    changes = held.select("category", "day", *sums).union(held.where("until is not null").select("category", "until", *(-F.col(c) for c in sums)))
+    changes = changes.groupBy("category", "day").agg(*(F.sum(c).alias(c) for c in sums))
+    first = changes.groupBy("category").agg(F.min("day").alias("a"))
+    last_day = history.select(F.max(day)).scalar()
+    grid = first.select("category", F.explode(F.sequence(F.col("a"), last_day)).alias("day"))
+    so_far = Window.partitionBy("category").orderBy("day")
+    every = grid.join(changes, ["category", "day"], "left").select("day", "category", *(F.sum(c).over(so_far).alias(c) for c in sums))
+    return every.where("products > 0").select(F.col("day").alias("stock_day"), "category", "products", "units",
+                                              F.col("value").cast("decimal(24,2)").alias("stock_value"))
+
+
+def inventory_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, units and value of the stock at the end of every day, per category."""
+    return stock_by_day(_history(spark, data_dir))

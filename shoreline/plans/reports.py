@@ -339,6 +339,30 @@ def daily_revenue_7day(spark: SparkSession, data_dir: str) -> DataFrame:
                        money(F.sum("net").over(w), 20).alias("trailing_7d"))
 
 
+def active_customers(orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per calendar day, the customers with an order on it or on one of the ``days - 1`` days before.
+
+    Each order day keeps its customer active until the window ends or the next order day takes over.
+    So a customer adds one to the day such a stretch begins and takes one off when it ends, and the sum of
+    these changes over the calendar is the number of active customers.
+    """
+    ordered = orders.select("customer_id", F.to_date("order_date").alias("day")).where("day is not null").distinct()
+    # At most one row per calendar day and customer, a busy one included.
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    stretches = ordered.withColumn("until", F.least(F.date_add("day", days), following))
+    changes = stretches.select(F.explode(F.array(F.struct("day", F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")))).alias("c"))
+    changes = changes.groupBy("c.day").agg(F.sum("c.n").alias("n"))
+    span = ordered.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
+    calendar = span.select(F.explode(F.sequence("a", "b")).alias("order_day"))
+    every = calendar.join(changes, F.col("order_day") == F.col("day"), "left")
+    return every.select("order_day", F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("order_day")).alias("active_customers"))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """For every day, how many different customers ordered in the ``days`` days up to it."""
+    return active_customers(_t(spark, data_dir, "shop_orders"), days)
+
+
 def year_on_year(days: DataFrame) -> DataFrame:
     """Every calendar day from the first to the last of ``days`` (``order_day``, ``day_revenue``), beside the
     same weekday 364 days earlier.  A day without a row earned 0.00."""

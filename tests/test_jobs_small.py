@@ -35,16 +35,17 @@ def test_paged_reader_replays_retries_and_stops_at_empty_page(spark):
         (4, "posts", "f1", 3, u + "3", T, 200, "[]"),
         (5, "posts", "f1", 4, u + "4", T, 200, '[{"id":9}]'),
         (6, "posts", "f2", 1, "https://api.test/v1/posts?feed=f2&page=1", T, 404, ""),
+        (7, "posts", "f2", 2, "https://api.test/v1/posts?feed=f2&page=2", T, 200, '[{"id":5}]'),
     ]
     raw = spark.createDataFrame(rows, "response_id long, endpoint string, feed string, page_no int, request_url string, "
                                       "fetched_at timestamp_ntz, http_status int, body string")
     read, bad = read_pages(raw)
     got = sorted((r["feed"], r["page_no"], r["body"] is None) for r in read.collect())
-    # f1 reads pages 1-3 (page 4 lies past the empty page); f2 stops at its failed first page.
-    assert got == [("f1", 1, False), ("f1", 2, False), ("f1", 3, False), ("f2", 1, True)]
+    # f1 reads pages 1-3 (page 4 lies past the empty page); f2 goes on after its failed first page.
+    assert got == [("f1", 1, False), ("f1", 2, False), ("f1", 3, False), ("f2", 1, True), ("f2", 2, False)]
     assert [r["page_no"] for r in bad.collect()] == [2]
     recs = read.select("page_no", F.posexplode("elems")).collect()
-    assert sorted((r["page_no"], r["pos"]) for r in recs) == [(1, 0), (1, 1)]
+    assert sorted((r["page_no"], r["pos"]) for r in recs) == [(1, 0), (1, 1), (2, 0)]
 
 
 def _landed(spark, lines):
