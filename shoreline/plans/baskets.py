@@ -1,4 +1,4 @@
-"""What customers buy: products together, changes between baskets, cohorts, and units by country."""
+"""What customers buy: products together, changes between baskets, cohorts, units by country, and demand."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions.exact import ratio_half_up
-from shoreline.functions.retail import distinct_lines
+from shoreline.functions.retail import distinct_lines, not_cancelled
 from shoreline.operators.windows import ordered_sequence
 from shoreline.session import scratch_path
 from shoreline.sources.tables import read_table
@@ -119,3 +119,27 @@ def category_columns(orders: DataFrame, lines: DataFrame, products: DataFrame) -
 def country_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per shipping country, with one column for each product category found in the catalog."""
     return category_columns(*(read_table(spark, data_dir, t) for t in ("shop_orders", "order_lines", "products")))
+
+
+def forecast_units(products: DataFrame, orders: DataFrame, lines: DataFrame, month: str) -> DataFrame:
+    """Units that each product on sale is expected to sell in ``month`` ('yyyy-MM'), from earlier orders alone.
+
+    A single product sells too little for its own seasons to show.  So its mean month of the
+    last year is scaled by the season of the whole shop: what all products sold in the same month a year
+    earlier, relative to their mean month of that year.
+    """
+    start = F.lit(f"{month}-01").cast("date")
+    ago = F.months_between(start, F.trunc("order_date", "month")).cast("int")
+    known = orders.where(not_cancelled(F.col("status")) & (F.col("order_date") < start.cast("timestamp_ntz"))).select("order_id", ago.alias("ago"))
+    sold = distinct_lines(lines).join(known.where(F.col("ago") <= 18), "order_id").groupBy("product_id", "ago").agg(F.sum("quantity").alias("units")).checkpoint()
+    # The twelve months around the same month a year earlier.
+    around = sold.agg(F.sum(F.when(F.col("ago") == 12, F.col("units"))).alias("same"), (F.sum(F.when(F.col("ago") > 6, F.col("units"))) / 12).alias("mean"))
+    season = around.select(F.when(F.col("mean") > 0, F.coalesce(F.col("same"), F.lit(0)) / F.col("mean")).otherwise(1.0)).scalar()
+    level = sold.where(F.col("ago") <= 12).groupBy("product_id").agg((F.sum("units") / 12).alias("level"))
+    return products.where(~F.col("is_discontinued")).select("product_id").join(level, "product_id", "left").select(
+        "product_id", F.greatest(F.coalesce(F.col("level") * season, F.lit(0.0)), F.lit(0.0)).alias("expected_units"))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str, month: str = "2024-06") -> DataFrame:
+    """Forecast each product's sales for a coming month, seasons included, so that stock can be reordered in time."""
+    return forecast_units(*(read_table(spark, data_dir, t) for t in ("products", "shop_orders", "order_lines")), month)
