@@ -133,6 +133,11 @@ def _customer_text(rows: DataFrame) -> DataFrame:
                        *[_by_name(c).alias(c) for c in CUSTOMER_COLUMNS + ["loyalty_tier"]])
 
 
+def customer_records(lines: DataFrame) -> DataFrame:
+    """Data lines of customer files whose field count fits their header, with the columns matched by name."""
+    return _customer_text(L.with_header(L.parsed_lines(lines)).filter(F.col("n_fields") == F.size("header")))
+
+
 def copy_csv_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      max_parallel: int = 10) -> DataFrame:
     """Copy landed customers.csv files to JSON Lines, values kept as text (NULLs omitted).
@@ -341,22 +346,6 @@ def guarded_customer_insert(spark: SparkSession, data_dir: str, table_dir: str |
     return violations
 
 
-def copy_texts_to_json(spark: SparkSession, fetched: DataFrame, columns: list[str], out_dir: str) -> DataFrame:
-    """CSV texts (``url``, ``body``) to JSON Lines: header line first; rows whose field
-    count differs from ``columns`` or whose header does not match are skipped."""
-    lines = fetched.filter(F.col("body").isNotNull()).select(
-        "url", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line"))
-    as_lines = lines.select(F.col("url").alias("file_path"), F.lit(0).cast("long").alias("file_bytes"),
-                            F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-                            (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    rows = L.with_header(L.parsed_lines(as_lines))
-    fits = (F.col("n_fields") == len(columns)) & (F.array_join("header", ",") == ",".join(columns))
-    out = rows.filter(fits).select(F.col("file_path").alias("url"), "line_no",
-                                   *[L.field(F.col("fields"), i).alias(c) for i, c in enumerate(columns)])
-    out.write.mode("errorifexists").option("ignoreNullFields", True).json(out_dir)
-    return spark.read.schema(out.schema).json(out_dir)
-
-
 LOADED_COLUMNS = ["customer_id", "customer_name", "email", "phone", "address", "created_at", "loaded_date"]
 
 
