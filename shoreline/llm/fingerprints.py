@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shoreline.llm.common import stored
 
@@ -29,6 +32,8 @@ al como con de el las los no para por se su una y""".split())
 CHAIN = 2
 WORD = re.compile(r"[^\W_]+")
 CHARS = 8
+#: Texts whose results leave a task together.
+ROWS_TOGETHER = 256
 
 
 def spots(text: str) -> list[str]:
@@ -94,6 +99,11 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
+def _place(name, text_hash: int) -> tuple:
+    """Sorts like the rows: NULL ids first, then by id and text."""
+    return (name is not None, 0 if name is None else name, text_hash)
+
+
 def _row(name, text: str, following: str) -> tuple:
     changed = edited(text, following)
     own, new = fingerprint(text), fingerprint(changed)
@@ -109,53 +119,46 @@ def robustness(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     near_edited and near_next.  NULL texts count as empty; rows with a NULL id come first
     and rows that repeat an id follow each other, ordered by text.
 
-    Texts are sorted across the cluster once.  Only the last text of each partition
-    needs one from elsewhere; those few are joined afterwards.
+    The order is cut into one range per shuffle partition, by its keys alone.  Each range gets
+    a copy of the first text of the next one at its end, so a single pass over the sorted
+    texts finishes every row and stores nothing.
     """
-    names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kind = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    rows = rows.repartitionByRange(F.col("id").asc_nulls_first(), F.xxhash64("text")).sortWithinPartitions(
-        F.col("id").asc_nulls_first(), F.xxhash64("text"))
-    whole = isinstance(docs.schema[doc_id].dataType, LongType)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        last, first = None, None
+    spark, kind = docs.sparkSession, docs.schema[doc_id].dataType.simpleString()
+    rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
+        "hash", F.xxhash64("text"))
+    order = [F.col("id").asc_nulls_first(), F.col("hash")]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    starts = (rows.select("id", "hash").repartitionByRange(parts, *order).groupBy(F.spark_partition_id())
+              .agg(F.min(F.struct(F.col("id").isNotNull().alias("named"), "id", "hash")).alias("start"))
+              .select("start.*").orderBy(*order).collect())
+    bounds = [_place(r["id"], r["hash"]) for r in starts]
+
+    @F.arrow_udf("int")
+    def range_of(ids: pa.Array, hashes: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(bounds, _place(i, h)) - 1 for i, h in zip(ids.to_pylist(), hashes.to_pylist())], pa.int32())
+
+    firsts = spark.createDataFrame([((i - 1) % len(starts), r["id"], r["hash"]) for i, r in enumerate(starts)],
+                                   f"range int, first_id {kind}, first_hash long")
+    ends = (rows.join(F.broadcast(firsts), F.col("id").eqNullSafe(F.col("first_id")) & (F.col("hash") == F.col("first_hash")))
+            .groupBy("range").agg(F.first("text").alias("text")))
+    sorted_rows = (rows.select(range_of("id", "hash").alias("range"), F.lit(False).alias("end"), "id", "hash", "text")
+                   .unionByName(ends.withColumn("end", F.lit(True)), allowMissingColumns=True)
+                   .repartitionById(max(1, len(starts)), "range").sortWithinPartitions("range", "end", *order)
+                   .select("end", "id", "text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
         for batch in batches:
-            ids = batch["id"].astype("Int64") if whole else batch["id"]
-            for lo in range(0, len(batch), 256):
+            for lo in range(0, len(batch), ROWS_TOGETHER):
                 out = []
-                for name, body in zip(ids[lo:lo + 256], batch["text"][lo:lo + 256]):
-                    name = None if pd.isna(name) else name
-                    if last is None:
-                        first = body
-                    else:
-                        out.append((*_row(*last, body), None, None, None))
-                    last = name, body
-                yield _frame(out)
-        if last is not None:
-            yield _frame([(last[0], *[None] * 6, part, last[1], first)])
-
-    def _frame(out: list[tuple]) -> pd.DataFrame:
-        frame = pd.DataFrame(out, columns=[*names, "part", "last", "first"], dtype=object)
-        return frame
-
-    columns = (f"id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
-               " near_edited double, near_next double")
-    done = stored(rows.mapInPandas(run, f"{columns}, part int, last string, first string"), "fingerprinted")
-    open_ends = done.where("part is not null")
-    order = stored(open_ends.select("part").selectExpr(
-        "part", "coalesce(lead(part) over (order by part), min(part) over ()) as following"), "order")
-    ends = open_ends.select("id", "last", "part").join(order, "part").join(
-        open_ends.select(F.col("part").alias("following"), "first"), "following")
-
-    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = batch["id"].astype("Int64") if whole else batch["id"]
-            yield pd.DataFrame([_row(None if pd.isna(i) else i, t, f) for i, t, f in zip(ids, batch["last"], batch["first"])],
-                               columns=names, dtype=object)
-
-    return done.where("part is null").select(*names).union(ends.select("id", "last", "first").mapInPandas(close, columns)
-                                                           ).withColumnRenamed("id", doc_id)
+                for row in batch.slice(lo, ROWS_TOGETHER).to_pylist():
+                    if before:
+                        out.append(_row(*before, row["text"]))
+                    before = None if row["end"] else (row["id"], row["text"])
+                columns = zip(*out) if out else [[]] * len(result)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, result)], schema=result)
+
+    schema = StructType.fromDDL(f"id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
+                                " near_edited double, near_next double")
+    result = to_arrow_schema(schema)
+    return sorted_rows.mapInArrow(run, schema).withColumnRenamed("id", doc_id)
