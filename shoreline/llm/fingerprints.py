@@ -43,13 +43,12 @@ def spots(text: str) -> list[str]:
     all its words; one without words by its characters.
     """
     words = WORD.findall(text.lower())
-    content = [(i, w) for i, w in enumerate(words) if w not in ANCHORS]
-    found, nxt = set(), 0
-    for i, word in enumerate(words):
-        while nxt < len(content) and content[nxt][0] <= i:
-            nxt += 1
-        if word in ANCHORS and nxt + CHAIN <= len(content):
-            found.add(" ".join([word, *(w for _, w in content[nxt:nxt + CHAIN])]))
+    found, chain = set(), ()
+    for word in reversed(words):
+        if word not in ANCHORS:
+            chain = (word, *chain[:CHAIN - 1])
+        elif len(chain) == CHAIN:
+            found.add(" ".join((word, *chain)))
     return sorted({f"{crc32(s.encode('utf-8', 'replace')):08x}" for s in found or words or ([text] if text else [])})
 
 
@@ -104,11 +103,11 @@ def _place(name, text_hash: int) -> tuple:
     return (name is not None, 0 if name is None else name, text_hash)
 
 
-def _row(name, text: str, following: str) -> tuple:
+def _row(name, text: str, own: str, following: str, next_own: str) -> tuple:
     changed = edited(text, following)
-    own, new = fingerprint(text), fingerprint(changed)
+    new = own if changed == text else fingerprint(changed)
     return (name, len(text), hashlib.sha256(changed.encode("utf-8", "replace")).hexdigest(), own, new,
-            likeness(own, new), likeness(own, fingerprint(following)))
+            likeness(own, new), likeness(own, next_own))
 
 
 def robustness(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,9 +151,10 @@ def robustness(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
             for lo in range(0, len(batch), ROWS_TOGETHER):
                 out = []
                 for row in batch.slice(lo, ROWS_TOGETHER).to_pylist():
+                    own = fingerprint(row["text"])
                     if before:
-                        out.append(_row(*before, row["text"]))
-                    before = None if row["end"] else (row["id"], row["text"])
+                        out.append(_row(*before, row["text"], own))
+                    before = None if row["end"] else (row["id"], row["text"], own)
                 columns = zip(*out) if out else [[]] * len(result)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, result)], schema=result)
 
