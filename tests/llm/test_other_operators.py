@@ -38,6 +38,15 @@ def test_vectors_of_every_length_are_compared(spark):
     assert near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_no_vector_is_collected(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = spark.createDataFrame([(i, rng.normal(size=16).tolist(), 1) for i in range(90)], "vec_id long, embedding array<double>, label int")
+    collected, collect = [], type(vectors).collect
+    monkeypatch.setattr(type(vectors), "collect", lambda df: (collected.extend(df.columns), collect(df))[1])
+    near_vectors(vectors)
+    assert "directions" in collected and "embedding" not in collected
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = ContentModel().fit(labelled_pages(600))
     right = total = 0
