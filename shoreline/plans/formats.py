@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.functions.retail import spread
 from shoreline.session import scratch_path
 from shoreline.sources import formats as fm
 from shoreline.sources.tables import read_table
@@ -19,6 +20,21 @@ def _bytes(spark: SparkSession, path: str) -> int:
     return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
 
+def equal_copies(source: DataFrame, copies: list[DataFrame]) -> list[bool]:
+    """Whether each copy holds the rows of ``source``, every row as often.
+
+    All tables meet in one shuffle, where each different row is counted per table.
+    """
+    tables = [t.select(*source.columns, F.lit(i).alias("_table")) for i, t in enumerate([source, *copies])]
+    rows = tables[0]
+    for t in tables[1:]:
+        rows = rows.union(t)
+    counts = spread(rows, *source.columns, n=source.count() * len(tables)).groupBy(*source.columns).agg(
+        *(F.count_if(F.col("_table") == i).alias(f"_n{i}") for i in range(len(tables))))
+    found = counts.agg(*(F.count_if(F.col(f"_n{i}") != F.col("_n0")) for i in range(1, len(tables)))).first()
+    return [n == 0 for n in found]
+
+
 def format_size_report(spark: SparkSession, data_dir: str, table: str = "order_lines",
                        formats: tuple[tuple[str, str], ...] = (("csv", "none"), ("csv", "gzip"), ("json", "gzip"),
                                                               ("orc", "zstd"), ("avro", "snappy"),
@@ -31,13 +47,13 @@ def format_size_report(spark: SparkSession, data_dir: str, table: str = "order_l
     src = read_table(spark, data_dir, table)
     schema = src.schema.simpleString()[len("struct<"):-1].replace(":", " ")
     root = scratch_path(spark, "formats")
-    rows = []
+    sizes, copies = [], []
     for fmt, codec in formats:
         path = f"{root}/{fmt}-{codec}"
         fm.write(src, path, fmt, codec)
-        back = fm.read_any(spark, path, fmt, schema).select(*src.columns)
-        same = back.exceptAll(src).isEmpty() and src.exceptAll(back).isEmpty()
-        rows.append((fmt, codec, _bytes(spark, path), back.count(), same))
+        copies.append(fm.read_any(spark, path, fmt, schema).select(*src.columns))
+        sizes.append((fmt, codec, _bytes(spark, path), copies[-1].count()))
+    rows = [(*size, same) for size, same in zip(sizes, equal_copies(src, copies))]
     out = spark.createDataFrame(rows, "format string, codec string, bytes long, rows long, rows_match boolean")
     csv_bytes = out.filter((F.col("format") == "csv") & (F.col("codec") == "none")).select("bytes").scalar()
     return out.withColumn("size_vs_csv", F.round(F.col("bytes") / csv_bytes, 3))

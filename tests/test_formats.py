@@ -2,7 +2,7 @@
 
 import json
 
-from shoreline.plans.formats import format_size_report
+from shoreline.plans.formats import equal_copies, format_size_report
 from shoreline.sources import formats as fm
 
 
@@ -33,3 +33,9 @@ def test_avro_reader_schema_fills_defaults(spark, tmp_dir):
 def test_source_file_tag(spark, small):
     df = fm.with_source_file(spark.read.parquet(f"{small}/products.parquet"))
     assert df.select("source_file").distinct().first()[0].endswith(".parquet")
+
+
+def test_copies_are_compared_in_one_shuffle(spark):
+    rows = [(1, "a"), (1, "a"), (2, None)]
+    tables = [spark.createDataFrame(r, "id long, name string") for r in (rows, rows[::-1], rows[1:], [*rows, (2, None)], [*rows[:2], (2, "")])]
+    assert equal_copies(tables[0], tables[1:]) == [True, False, False, False]
