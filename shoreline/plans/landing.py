@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoreline.functions.retail import distinct_customers
 from shoreline.operators.tables import create_table_as
-from shoreline.session import path_exists, scratch_path
+from shoreline.session import path_exists, scratch_path, stored
 from shoreline.sources import landing as L
 from shoreline.sources.tables import read_table
 
@@ -287,26 +287,25 @@ def append_rows(spark: SparkSession, target: str, rows: DataFrame, merge_schema:
 
 
 def append_with_schema_evolution(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Append good customer rows file by file (by modified time, then path), merging schemas.
+    """Append good customer rows in the order of their files (by modified time, then path), merging schemas.
 
-    Consecutive files with the same header append together as one write.
+    The files before the first one with a loyalty tier append together.  That one adds the column,
+    and so do the files after it in the same write: without a tier of their own they have NULL.  Lines are
+    parsed once, and there are at most two writes however many files have landed.
     """
     q = quarantine_customers(_lines(spark, data_dir)).filter(F.col("corrupt_record").isNull())
-    q = q.withColumn("has_tier", F.array_contains("header", "loyalty_tier"))
-    files = (q.groupBy("file_path", "has_tier").agg(F.min("modified_at").alias("m"))
-             .orderBy("m", "file_path").collect())
+    has_tier = F.coalesce(F.array_contains("header", "loyalty_tier"), F.lit(False))
+    tier = F.when(has_tier, F.col("loyalty_tier")).alias("loyalty_tier")
     target = table_dir or scratch_path(spark, "customer_appends")
     base = ["file_path", "line_no", "customer_id", "customer_name", "email", "created_at"]
-    groups: list[tuple[bool, list[str]]] = []
-    for r in files:
-        if groups and groups[-1][0] == r["has_tier"]:
-            groups[-1][1].append(r["file_path"])
-        else:
-            groups.append((r["has_tier"], [r["file_path"]]))
-    for has_tier, paths in groups:
-        part = q.filter(F.col("file_path").isin(paths))
-        cols = base + (["loyalty_tier"] if has_tier else [])
-        append_rows(spark, target, part.select(*cols), merge_schema=True)
+    place = F.struct("modified_at", "file_path")
+    rows = stored(q.filter(F.col("file_path").isNotNull()).select(*base, tier, has_tier.alias("has_tier"), place.alias("place")), "good_customers")
+    first = rows.filter("has_tier").agg(F.min("place").alias("place")).first()["place"]
+    widened = F.lit(False) if first is None else F.col("place") >= F.struct(
+        F.lit(first["modified_at"]).cast(rows.schema["place"].dataType["modified_at"].dataType), F.lit(first["file_path"]))
+    for part, cols in ((rows.filter(~widened), base), (rows.filter(widened), [*base, "loyalty_tier"])):
+        if not part.isEmpty():
+            append_rows(spark, target, part.select(*cols), merge_schema=True)
     if not path_exists(spark, target):
         return spark.createDataFrame([], "file_path string, line_no int, customer_id bigint, customer_name string, "
                                          "email string, created_at date, loyalty_tier string")

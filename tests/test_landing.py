@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shoreline.plans import landing
 from shoreline.plans.landing import bulk_load, loaded_csv_lines, quarantine_customers
 from shoreline.sources import landing as L
 
@@ -60,3 +61,17 @@ def test_bulk_load_counts_rejects_and_enforces_ceiling(spark, tmp_dir):
         raise AssertionError("expected the error ceiling to fail the load")
     except RuntimeError:
         pass
+
+
+def test_appends_do_not_grow_with_the_files(spark, tmp_dir, monkeypatch):
+    plain, tiered = "customer_id,customer_name,email,phone,address,created_at", "customer_id,customer_name,email,phone,address,created_at,loyalty_tier"
+    files = [_lines(spark, f"{i}/customers.csv", [tiered, f"{i},Ana,,,,,Gold"] if i % 2 else [plain, f"{i},Bo,,,,"]) for i in range(6)]
+    lines = files[0]
+    for f in files[1:]:
+        lines = lines.union(f)
+    lines.write.parquet(f"{tmp_dir}/landing_lines.parquet")
+    writes, append = [], landing.append_rows
+    monkeypatch.setattr(landing, "append_rows", lambda *a, **k: (writes.append(1), append(*a, **k)))
+    found = landing.append_with_schema_evolution(spark, tmp_dir).collect()
+    assert {r["customer_id"]: r["loyalty_tier"] for r in found} == {i: "Gold" if i % 2 else None for i in range(6)}
+    assert len(found) == 6 and len(writes) == 2
