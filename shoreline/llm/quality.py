@@ -32,30 +32,38 @@ PRIOR_PER_BUCKET = 0.5
 SHARPNESS = 100.0
 
 
+def _hashed(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the text and the bucket of every n-gram; arrays are reused, as each has eight bytes per byte of text."""
+    data = np.frombuffer(b" " + b"   ".join(part) + b"   ", np.uint8)
+    stops = np.cumsum([len(r) + 3 for r in part])
+    space, value = IS_SPACE[data], VALUE[data]
+    at = np.flatnonzero(~(space[:-2] & space[1:-1] | space[1:-1] & space[2:]))
+    three = value[:-2] * np.uint64(BASE)
+    three += value[1:-1]
+    three *= np.uint64(BASE)
+    three += value[2:]
+    half = np.uint64(BUCKETS // 2)
+    three = (mix(three[at]) % half).astype(np.int64)
+    edge = np.flatnonzero(np.diff(np.concatenate(([True], space)).astype(np.int8)))
+    start, end = edge[::2], edge[1::2]
+    value *= powers(BASE, len(data))
+    np.cumsum(value, out=value)
+    # The sum before a word ends with the space in front of it, which every word has.
+    word = mix((value[end - 1] - value[start - 1]) * powers(BASE_INVERSE, len(data) + 1)[start])
+    owner = np.searchsorted(stops, start, side="right")
+    bucket = (half + word % (half - np.uint64(1))).astype(np.int64)
+    again = (word[1:] == word[:-1]) & (owner[1:] == owner[:-1])
+    bucket[1:][again] = REPEATED
+    if len(start):
+        three[np.concatenate(([False], again))[np.maximum(np.searchsorted(start, at, side="right") - 1, 0)]] = REPEATED
+    return np.concatenate((np.searchsorted(stops, at, side="right"), owner)), np.concatenate((three, bucket))
+
+
 def ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For bounded runs of texts: the index of the text and the bucket of every n-gram."""
-    raw = [t.encode("utf-8", "replace") for t in texts]
-    for lo, hi in slices([len(r) + 3 for r in raw], BATCH_BYTES):
-        part = raw[lo:hi]
-        data = np.frombuffer(b" " + b"   ".join(part) + b"   ", np.uint8)
-        stops = np.cumsum([len(r) + 3 for r in part])
-        value = VALUE[data]
-        three = mix((value[:-2] * np.uint64(BASE) + value[1:-1]) * np.uint64(BASE) + value[2:])
-        at = np.flatnonzero(~(IS_SPACE[data[:-2]] & IS_SPACE[data[1:-1]] | IS_SPACE[data[1:-1]] & IS_SPACE[data[2:]]))
-        edge = np.flatnonzero(np.diff(np.concatenate(([True], IS_SPACE[data])).astype(np.int8)))
-        start, end = edge[::2], edge[1::2]
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value * powers(BASE, len(data)), dtype=np.uint64)))
-        word = mix((total[end] - total[start]) * powers(BASE_INVERSE, len(data) + 1)[start])
-        owner = np.searchsorted(stops, start, side="right")
-        half = np.uint64(BUCKETS // 2)
-        bucket = (half + word % (half - np.uint64(1))).astype(np.int64)
-        again = (word[1:] == word[:-1]) & (owner[1:] == owner[:-1])
-        bucket[1:][again] = REPEATED
-        three = (three[at] % half).astype(np.int64)
-        if len(start):
-            three[np.concatenate(([False], again))[np.maximum(np.searchsorted(start, at, side="right") - 1, 0)]] = REPEATED
-        yield (lo + np.concatenate((np.searchsorted(stops, at, side="right"), owner)),
-               np.concatenate((three, bucket)))
+    for lo, hi in slices([len(t.encode("utf-8", "replace")) + 3 for t in texts], BATCH_BYTES):
+        owner, bucket = _hashed([t.encode("utf-8", "replace") for t in texts[lo:hi]])
+        yield lo + owner, bucket
 
 
 def count_ngrams(docs: DataFrame, text: str) -> np.ndarray:
