@@ -17,10 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreline.llm.common import slices, stored
-from shoreline.llm.word_ids import shipped_tokenizer
+from shoreline.llm.word_ids import WordIds, shipped_tokenizer
 
 #: Pieces that are packed together; more pieces make more groups, each wasting at most part of a sequence.
 GROUP_PIECES = 100_000
+#: Bytes of text that are tokenised together; this takes some 60 times as much memory.
+BYTES_TOGETHER = 1 << 20
+
+
+def cut(names: list, texts: list[bytes], tokenizer: WordIds, length: int, end_id: int) -> Iterator[pd.DataFrame]:
+    """The pieces of some documents, a few documents at a time."""
+    for lo, hi in slices([len(t) for t in texts], BYTES_TOGETHER):
+        ids, stops = tokenizer.encode(texts[lo:hi], end_id)
+        data, start, rows = memoryview(ids.astype("<u4", copy=False)).cast("B"), 0, []
+        for name, stop in zip(names[lo:hi], stops.tolist()):
+            for piece, at in enumerate(range(start, stop, length)):
+                past = min(stop, at + length)
+                rows.append((name, piece, at - start, past - at, zlib.crc32(data[4 * at:4 * past])))
+            start = stop
+        yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, doc_id: str, text: str) -> DataFrame:
@@ -33,16 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
-            for lo, hi in slices([len(t) for t in texts], 4 << 20):
-                ids, stops = tokenizer().encode(texts[lo:hi], end_id)
-                data, start, rows = memoryview(ids.astype("<u4", copy=False)).cast("B"), 0, []
-                for name, stop in zip(names[lo:hi], stops.tolist()):
-                    for piece, at in enumerate(range(start, stop, length)):
-                        past = min(stop, at + length)
-                        rows.append((name, piece, at - start, past - at, zlib.crc32(data[4 * at:4 * past])))
-                    start = stop
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield from cut(batch["doc_id"].tolist(), batch["text"].tolist(), tokenizer(), length, end_id)
 
     texts = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     pieces = texts.mapInPandas(run, "doc_id string, piece int, start long, length long, ids_crc32 long")
