@@ -1,13 +1,15 @@
 """Similarity join of documents on word shingles, by PartEnum signatures.
 
 Two documents link when their sets of distinct five-word shingles have a Jaccard
-similarity of 0.75 or more.  Sets of similar size fall into a common size class.  There
-the shingle domain is split into parts, and a signature is what a set holds in a subset of
-them.  There are more parts than a linked pair has differing shingles, so subsets of one
-part suffice: the pair agrees on one and shares its signature.  No link is lost.
-
-Shingles that very many documents hold (shared passages, licence lines) come last in the
-choice of signatures, so documents that merely quote the same passage rarely meet.
+similarity of 0.75 or more.  The shingle domain is split into parts, and a signature is
+what a set holds in a subset of them.  There are more parts than a linked pair has
+differing shingles, so subsets of one part suffice: the pair agrees on one and shares its
+signature.  No link is lost.
+
+Every rare shingle is a part of its own.  Shingles that many documents hold (shared
+passages, licence lines, large groups of near copies) share parts, sized for sets of similar
+size.  They come last and only count for sets that hold little else.  The parts before the
+first one that two sets share are known to differ; sets with too many of them never meet.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.common import connected, stored
@@ -44,39 +46,70 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def is_frequent(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    if not len(frequent):
+        return np.zeros(len(shingles), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
+
+
+def of_level(hashes: np.ndarray, level: int) -> np.ndarray:
+    """Hashes whose last six bits name the size class, 0 for single shingles."""
+    return hashes & ~np.uint64(63) | np.uint64(level)
+
+
+def placed_signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of one set, such that any two sets with Jaccard >= 0.75 share one.
 
+    Linked sets have at least three quarters of either in common.  If they share a rare
+    shingle, the first one comes after at most n/4 others, so later ones are not needed.
+    If they share none, both have at most n/4 rare shingles and meet in the frequent ones.
+
     Two linked sets of a size class below ``top`` differ in at most 2 * top / 7 shingles,
-    and in at most a third of either set.  The domain is split into more cells than that, so
-    some cell holds the same in both.  All sets take the contents of their cells in one
-    order, those with a rare shingle first.  The first contents that two linked sets share
-    come after at most as many others as the sets differ in; later ones are not needed.
+    and in at most a third of either set; their rare shingles are among these.  The frequent
+    ones are split into more cells than that, so some cell holds the same in both.  All sets
+    take the contents of their cells in one order, and need no more than can differ, plus one.
 
     A set whose shingles fill too few cells may agree with its partner on none.  It adds
-    n/4 + 1 single shingles in a fixed order.  If the partner fills too few cells as well,
-    these prefixes meet; if not, the two agree on a cell after all.
+    single frequent shingles, up to n/4 + 1 with the rare ones.  If the partner fills too few
+    cells as well, these meet; if not, the two agree on a cell after all.
+
+    Also returns what differs from a partner that shares the signature but none before it:
+    for each signature the shingles of this set that the partner lacks, and the cells passed.
     """
-    n = len(shingles)
-    if not n:
-        return np.zeros(0, np.int64)
-    at = np.searchsorted(frequent, shingles)
-    common = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(n, bool)
-    place, value, out = mix(shingles ^ np.uint64(0x2545F491)), mix(shingles), []
-    for level in {n.bit_length(), (4 * n // 3).bit_length()}:
-        top = 1 << level
-        differing = min(n // 3, 2 * top // 7)
-        cell = place % np.uint64(int(CELLS_PER_SHINGLE * top) + 2)
-        order = np.argsort(cell, kind="stable")
-        cell = cell[order]
-        first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-        held = mix(np.add.reduceat(value[order], first) ^ mix(cell[first] | np.uint64(level) << np.uint64(56)))
-        only_common = np.logical_and.reduceat(common[order], first)
-        out.append(held[np.lexsort((held, only_common))[:differing + 1]])
-        if len(first) <= differing:
-            prefix = np.concatenate((shingles[~common], shingles[common]))[:n // 4 + 1]
-            out.append(mix(prefix ^ np.uint64(0xA5A5A5A5)))
-    return np.unique(np.concatenate(out)).view(np.int64)
+    n, often = len(shingles), is_frequent(shingles, frequent)
+    rare, common = shingles[~often], shingles[often]
+    out = [of_level(mix(rare[:n // 4 + 1] ^ np.uint64(0xA5A5A5A5)), 0)]
+    cells = [np.zeros(len(out[0]), np.int32)]
+    if len(common) and len(rare) <= n // 4:
+        place, value, few = mix(common ^ np.uint64(0x2545F491)), mix(common), False
+        for level in {n.bit_length(), (4 * n // 3).bit_length()}:
+            top = 1 << level
+            differing = min(n // 3, 2 * top // 7) - len(rare)
+            cell = place % np.uint64(int(CELLS_PER_SHINGLE * top) + 2)
+            order = np.argsort(cell, kind="stable")
+            cell = cell[order]
+            first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
+            held = mix(np.add.reduceat(value[order], first) ^ mix(cell[first]))
+            out.append(np.sort(of_level(held, level))[:differing + 1])
+            cells.append(np.arange(len(out[-1]), dtype=np.int32))
+            few |= len(first) <= differing
+        if few:
+            out.append(of_level(mix(common[:n // 4 + 1 - len(rare)] ^ np.uint64(0xA5A5A5A5)), 0))
+            cells.append(np.zeros(len(out[-1]), np.int32))
+    found = np.concatenate(out).view(np.int64)
+    return found, np.minimum(np.arange(len(found), dtype=np.int32), np.int32(len(rare))), np.concatenate(cells)
+
+
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    return placed_signatures(shingles, frequent)[0]
+
+
+def may_link(n: str, before: str, n2: str, before2: str) -> str:
+    """Condition on two sets of ``n`` shingles of which the other lacks at least ``before``.
+
+    Linked sets have at least 3/7 of the sum of their sizes in common.
+    """
+    return f"7 * {before} <= 4 * {n} - 3 * {n2} and 7 * {before2} <= 4 * {n2} - 3 * {n}"
 
 
 def _over_sets(docs: DataFrame, text: str, schema: str, row: Callable, keep: tuple[str, ...] = (),
@@ -179,9 +212,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     and are their own component.  Rows that repeat an id are kept and judged by their own
     text.  A NULL id stays NULL and never names a component, unless no other id is there.
 
-    Equal sets take part once.  Every set that shares signatures is compared with the first
-    of all sets it shares one with; sets that this leaves in different components but
-    that share a signature are then compared with each other.
+    Equal sets take part once.  Every set that shares signatures is compared with the most
+    central set it shares one with; sets that this leaves in different components but
+    that share a signature and may link are then compared with each other.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
@@ -197,32 +230,48 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(known))
 
     def sign(sets, batch, seen):
-        found, keys, sizes = [np.zeros(0, np.int64)], [], []
+        none = np.zeros(0, np.int32)
+        found, keys, sizes = [(none.astype(np.int64), none, none)], [], []
         for s in sets:
             key = set_key(s)
             if len(s) and key not in seen:
                 seen.add(key)
-                found.append(signatures(s, frequent.value))
+                found.append(placed_signatures(s, frequent.value))
                 keys.append(key)
                 sizes.append(len(s))
-        times = [len(f) for f in found[1:]]
-        return pd.DataFrame({"signature": np.concatenate(found), "key": np.repeat(np.array(keys, np.int64), times),
-                             "n": np.repeat(np.array(sizes, np.int32), times)})
-
-    same = F.expr("min(key) over (partition by signature)"), F.expr("max(key) over (partition by signature)")
-    shared = stored(_over_sets(docs, "text", "signature long, key long, n int", sign)
-                    .select("*", same[0].alias("head"), same[1].alias("last")).where("head <> last").drop("last"), "shared")
+        times = [len(f[0]) for f in found[1:]]
+        signature, before, cells = (np.concatenate(column) for column in zip(*found))
+        return pd.DataFrame({"signature": signature, "key": np.repeat(np.array(keys, np.int64), times),
+                             "n": np.repeat(np.array(sizes, np.int32), times), "before": before, "cells": cells})
+
+    # The head of a signature is the set with the fewest shingles that others lack: the centre of a group of near copies.
+    # Signatures of one size class that the same sets hold count once, at the place of the first.
+    group = Window.partitionBy("signature")
+    members = F.struct(F.min("key").over(group).alias("least"), F.max("key").over(group).alias("last"),
+                       F.count("*").over(group).alias("rows"), F.sum(F.pmod("key", F.lit(1 << 32))).over(group).alias("sum"))
+    shared = stored(_over_sets(docs, "text", "signature long, key long, n int, before int, cells int", sign)
+                    .select("*", F.min(F.struct("before", "key", "n")).over(group).alias("head"), members.alias("members"))
+                    .where("members.least <> members.last")
+                    .groupBy(F.xxhash64("members", F.col("signature").bitwiseAND(63)).alias("signature"), "key", "n")
+                    .agg(F.min(F.struct("before", "cells")).alias("place"), F.min("head").alias("head"),
+                         F.first("members.rows").alias("rows"))
+                    .select("signature", "key", "n", "place.*", "head", "rows"), "shared")
     sketches = stored(known.groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sketches")
 
-    first = stored(shared.where("key <> head").groupBy(F.col("key").alias("b")).agg(F.min("head").alias("a")), "pairs")
+    # Of the heads of a set, the most central one and that of its largest group.
+    heads = (shared.where("key <> head.key").where(may_link("n", "before", "head.n", "head.before"))
+             .groupBy("key").agg(F.min("head").alias("h"), F.min(F.struct(-F.col("rows"), "head")).alias("l")))
+    first = stored(heads.select(F.col("key").alias("b"), F.explode(F.array_distinct(F.array("h.key", "l.head.key"))).alias("a")),
+                   "pairs")
     links = _verified(docs, "text", first, sketches)
     part = stored(connected(links), "parts")
     apart = stored(shared.join(part, shared["key"] == part["node"], "left")
-                   .select("signature", "key", "n", F.coalesce("component", "key").alias("part")), "apart")
-    other = apart.select("signature", *[F.col(c).alias(f"{c}2") for c in ("key", "n", "part")])
+                   .select("signature", "key", "n", "before", "cells", F.coalesce("component", "key").alias("part")), "apart")
+    other = apart.select("signature", *[F.col(c).alias(f"{c}2") for c in ("key", "n", "before", "cells", "part")])
     rest = (apart.join(other, "signature")
             .where("key < key2 and part <> part2")
-            .where("4 * least(n, n2) >= 3 * greatest(n, n2)")
+            .where(may_link("n", "before", "n2", "before2"))
+            .where("7 * (before + before2 + greatest(cells, cells2)) <= n + n2")
             .select(F.col("key").alias("a"), F.col("key2").alias("b")).distinct())
     links = links.union(_verified(docs, "text", stored(rest, "pairs"), sketches))
 
