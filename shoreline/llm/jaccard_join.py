@@ -126,9 +126,11 @@ def _over_sets(docs: DataFrame, text: str, schema: str, row: Callable, keep: tup
 
 def often_held(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that are frequent among some sets, and how many of them hold each."""
-    value, times = np.unique(np.concatenate(sets), return_counts=True)
-    often = times >= max(2, len(sets) // FREQUENT_ONE_IN)
-    return value[often].view(np.int64), times[often].astype(np.int64)
+    held = np.concatenate(sets)
+    held.sort()
+    value, again = np.unique(held[1:][held[1:] == held[:-1]], return_counts=True)
+    often = again + 1 >= max(2, len(sets) // FREQUENT_ONE_IN)
+    return value[often].view(np.int64), again[often].astype(np.int64) + 1
 
 
 def frequent_shingles(described: DataFrame) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 
 from shoreline.llm.common import slices
 
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 SEED = np.random.default_rng(20240229)
 #: A random value for every byte; capitals share the value of their small letters.
 VALUE = SEED.integers(1, 2**63, 256, dtype=np.uint64)
